@@ -44,7 +44,7 @@ def latest_dates(episodes: DataFrame, date_column: str = PARTITION_COLUMN) -> Da
 
 def keep_latest(df: DataFrame, latest: DataFrame, date_column: str = PARTITION_COLUMN) -> DataFrame:
     """Rows of each series' kept date (a semi join on series and date)."""
-    return df.join(latest, ["series_id", date_column], "left_semi")
+    return df.join(latest, ["series_id", date_column], "left_semi").select(*df.columns)
 
 
 def latest_snapshot(

@@ -56,8 +56,9 @@ def extraction_history(docs: Documents) -> tuple[DataFrame, DataFrame]:
 
 
 def as_snapshots(df: DataFrame) -> DataFrame:
-    """Raw rows with their run date as the trusted zone's ``processing_date``."""
-    return df.withColumnRenamed("run_date", PARTITION_COLUMN)
+    """Raw rows with their run date as the trusted zone's ``processing_date``, last."""
+    cols = [c for c in df.columns if c != "run_date"]
+    return df.select(*cols, F.col("run_date").alias(PARTITION_COLUMN))
 
 
 def latest_run_dates(regular: DataFrame) -> DataFrame:
