@@ -242,8 +242,9 @@ def backfill_trusted_history(spark, landing):
 
 
 def _history_lake(spark, landing) -> str:
+    """A fresh lake holding the trusted history of every run date (no raw day folders)."""
     lake = new_work_dir(spark, "history")
-    zones.backfill(spark, landing, lake)
+    zones.backfill(spark, landing, lake, raw_folders=False)
     return lake
 
 

@@ -27,7 +27,7 @@ from showlake.plans.history import Documents, as_snapshots
 from showlake.schemas import PARTITION_COLUMN, RAW_SCHEMAS
 from showlake.sources.raw import raw_day_path, read_raw_json, write_raw_json
 from showlake.sources.refined import read_star, table_path, write_dimensions, write_star
-from showlake.sources.trusted import read_trusted, write_trusted, write_trusted_day
+from showlake.sources.trusted import partition_path, read_trusted, write_trusted, write_trusted_day
 
 RAW_TABLES = ("episodes", "actors")
 MERGE_BUCKETS = 64
@@ -97,6 +97,7 @@ def backfill(
     run_dates: list | None = None,
     fmt: str = "parquet",
     threads: int = 8,
+    raw_folders: bool = True,
 ) -> list[dt.date]:
     """Build the raw and trusted zones for many run dates in one pass.
 
@@ -138,9 +139,12 @@ def backfill(
     for table, d in empty_tables:
         write_trusted_day(_empty_raw(spark, table), trusted_path(lake, table), d)
 
+    if not raw_folders:
+        return dates
+
     def write_raw_day(d: dt.date) -> None:
         for table in RAW_TABLES:
-            day = read_trusted(spark, trusted_path(lake, table), d).drop(PARTITION_COLUMN)
+            day = spark.read.schema(RAW_SCHEMAS[table]).parquet(partition_path(trusted_path(lake, table), d))
             write_raw_json(day, raw_root(lake), table, d)
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
