@@ -38,3 +38,18 @@ def small():
 def odd():
     """A small landing folder full of nulls, repeated rows and repeated keys."""
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def golden(spark, tmp_path_factory):
+    """The golden fixture as a landing folder."""
+    from tests.fixtures import documents, write_landing
+
+    return write_landing(spark, str(tmp_path_factory.mktemp("golden")), documents())
+
+
+@pytest.fixture(scope="session")
+def golden_docs(spark, golden):
+    from showlake.plans.history import Documents
+
+    return Documents.load(spark, golden)
