@@ -137,9 +137,13 @@ def extract(episodes: DataFrame, details: DataFrame) -> DataFrame:
     """Listed episodes joined to their slimmed detail documents (one row per episode).
 
     ``episodes`` must carry ``total_season_vote_count`` (see :func:`flatten_episodes`).
+    ``details`` may still hold landed repeats: they are slimmed first and deduplicated
+    on the join key afterwards, so the shuffle moves directors text instead of crew
+    lists, and the join reuses the deduplication's partitioning.
     The result feeds both raw tables, so callers that write both should persist it.
     """
-    joined = episodes.join(slim_details(details), DETAIL_KEY, "left")
+    slim = slim_details(details).dropDuplicates(DETAIL_KEY)
+    joined = episodes.join(slim, DETAIL_KEY, "left")
     return joined.withColumn("directors", F.coalesce("directors", F.lit("")))
 
 

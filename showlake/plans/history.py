@@ -24,19 +24,31 @@ from showlake.operators.flatten import (
 )
 from showlake.operators.snapshots import as_date
 from showlake.operators.star import fact_episodes
-from showlake.sources.documents import read_landing
+from showlake.sources.documents import load_documents, read_landing
 from showlake.schemas import PARTITION_COLUMN
 
 
 @dataclass
 class Documents:
+    """The three document sets, each deduplicated on its key.
+
+    ``detail_rows`` optionally holds the episode documents before deduplication; the
+    extraction prefers it, because it slims each document before removing repeats.
+    """
+
     series: DataFrame
     seasons: DataFrame
     details: DataFrame
+    detail_rows: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, landing: str, run_date=None, fmt: str = "parquet") -> "Documents":
-        return cls(*read_landing(spark, landing, run_date, fmt))
+        series, seasons, details = read_landing(spark, landing, run_date, fmt)
+        rows = load_documents(spark, landing, "episode_docs", run_date, fmt, ["crew", "guest_stars"], distinct=False)
+        return cls(series, seasons, details, rows)
+
+    def detail_source(self) -> DataFrame:
+        return self.details if self.detail_rows is None else self.detail_rows
 
     def regular(self) -> DataFrame:
         return regular_seasons(self.seasons, self.series)
@@ -46,7 +58,7 @@ class Documents:
         return flatten_episodes(self.regular(), with_season_totals=True)
 
     def extraction(self) -> DataFrame:
-        return extract(self.episodes(), self.details)
+        return extract(self.episodes(), self.detail_source())
 
 
 def extraction_history(docs: Documents) -> tuple[DataFrame, DataFrame]:
@@ -75,6 +87,7 @@ def kept_documents(docs: Documents) -> Documents:
         series=docs.series.join(latest, keep, "left_semi"),
         seasons=regular.join(latest, keep, "left_semi"),
         details=docs.details.join(latest, keep, "left_semi"),
+        detail_rows=docs.detail_source().join(latest, keep, "left_semi"),
     )
 
 

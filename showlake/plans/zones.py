@@ -30,6 +30,8 @@ from showlake.sources.refined import read_star, table_path, write_dimensions, wr
 from showlake.sources.trusted import partition_path, read_trusted, write_trusted, write_trusted_day
 
 RAW_TABLES = ("episodes", "actors")
+# Trusted files are clustered on the date and then the episode key.
+CLUSTER_KEY = ["series_id", "season", "episode_number"]
 MERGE_BUCKETS = 64
 
 
@@ -113,7 +115,9 @@ def backfill(
     else:
         dates = sorted({as_date(d) for d in run_dates})
         keep = F.col("run_date").isin(dates)
-        docs = Documents(docs.series.where(keep), docs.seasons.where(keep), docs.details.where(keep))
+        docs = Documents(
+            docs.series.where(keep), docs.seasons.where(keep), docs.details.where(keep), docs.detail_source().where(keep)
+        )
     if not dates:
         return []
 
@@ -125,8 +129,8 @@ def backfill(
             .agg(F.count(F.lit(1)).alias("episodes"), F.sum(F.coalesce(F.size("guest_stars"), F.lit(0))).alias("actors"))
             .collect()
         }
-        write_trusted(as_snapshots(raw_episode_rows(extracted)), trusted_path(lake, "episodes"))
-        write_trusted(as_snapshots(raw_actor_rows(extracted)), trusted_path(lake, "actors"))
+        write_trusted(as_snapshots(raw_episode_rows(extracted)), trusted_path(lake, "episodes"), cluster_by=CLUSTER_KEY)
+        write_trusted(as_snapshots(raw_actor_rows(extracted)), trusted_path(lake, "actors"), cluster_by=CLUSTER_KEY)
     finally:
         extracted.unpersist()
 

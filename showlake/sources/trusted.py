@@ -32,13 +32,22 @@ def write_trusted_day(df: DataFrame, path: str, processing_date: dt.date | str)
     return target
 
 
-def write_trusted(df: DataFrame, path: str, replace_partitions: bool = True) -> str:
+def write_trusted(
+    df: DataFrame, path: str, replace_partitions: bool = True, cluster_by: list[str] | None = None
+) -> str:
     """Write rows carrying ``processing_date``, partitioned by it.
 
     With ``replace_partitions`` (the default) only the dates present in ``df`` are
     replaced (dynamic partition overwrite) and every other date is kept; otherwise rows
     are appended, which duplicates a date that is written twice.
+
+    ``cluster_by`` range-partitions the rows on the date followed by these columns
+    first, so each task writes files for one or two dates instead of every task writing
+    a file per date; with fine-grained columns even a date dominated by one series is
+    spread over many tasks.
     """
+    if cluster_by:
+        df = df.repartitionByRange(F.col(PARTITION_COLUMN), *[F.col(c) for c in cluster_by])
     writer = df.write.partitionBy(PARTITION_COLUMN)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -20,9 +20,11 @@ Nothing depends on arrival order, so a restart at any point ends with the same r
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,6 +100,9 @@ def _regular_episodes(
 def start_regular_check(
     spark: SparkSession, stream_root: str, work: str, files_per_trigger: int | None = None
 ) -> StreamingQuery:
+    # The state function travels to the Python workers by value, so they need no copy
+    # of this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     docs = _documents(spark, stream_root, files_per_trigger)
     listed = docs.groupBy("series_id", "run_date").applyInPandasWithState(
         _regular_episodes, LISTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

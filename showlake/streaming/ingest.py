@@ -98,8 +98,8 @@ def rebuild_dates(spark: SparkSession, work: str, lake: str, run_dates: list[dt.
                 F.sum(F.coalesce(F.size("guest_stars"), F.lit(0))).alias("actors"),
             ).collect()
         }
-        write_trusted(as_snapshots(raw_episode_rows(extracted)), zones.trusted_path(lake, "episodes"))
-        write_trusted(as_snapshots(raw_actor_rows(extracted)), zones.trusted_path(lake, "actors"))
+        write_trusted(as_snapshots(raw_episode_rows(extracted)), zones.trusted_path(lake, "episodes"), cluster_by=zones.CLUSTER_KEY)
+        write_trusted(as_snapshots(raw_actor_rows(extracted)), zones.trusted_path(lake, "actors"), cluster_by=zones.CLUSTER_KEY)
     finally:
         extracted.unpersist()
     for d in run_dates:
