@@ -58,7 +58,7 @@ DASHBOARD_SEASONS = (1, 2, 3)
 
 def refine_date(spark: SparkSession, landing: str) -> dt.date:
     docs = Documents.load(spark, landing)
-    return docs.series.agg(F.max("run_date")).first()[0]
+    return docs.series_rows.agg(F.max("run_date")).first()[0]
 
 
 def busiest_run_date(spark: SparkSession, landing: str) -> dt.date:

@@ -24,41 +24,67 @@ from showlake.operators.flatten import (
 )
 from showlake.operators.snapshots import as_date
 from showlake.operators.star import fact_episodes
-from showlake.sources.documents import load_documents, read_landing
-from showlake.schemas import PARTITION_COLUMN
+from showlake.sources.documents import load_documents
+from showlake.schemas import DOCUMENT_KEYS, PARTITION_COLUMN
 
 
 @dataclass
 class Documents:
-    """The three document sets, each deduplicated on its key.
+    """The three document sets as landed (pruned to the fields the jobs use).
 
-    ``detail_rows`` optionally holds the episode documents before deduplication; the
-    extraction prefers it, because it slims each document before removing repeats.
+    Landed files can repeat; the ``series``, ``seasons`` and ``details`` properties
+    give each document once. Steps whose result repeats cannot change (maxima, semi
+    joins) read the landed rows directly and skip that shuffle; the extraction slims
+    episode documents before removing repeats.
     """
 
-    series: DataFrame
-    seasons: DataFrame
-    details: DataFrame
-    detail_rows: DataFrame | None = None
+    series_rows: DataFrame
+    season_rows: DataFrame
+    detail_rows: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, landing: str, run_date=None, fmt: str = "parquet") -> "Documents":
-        series, seasons, details = read_landing(spark, landing, run_date, fmt)
-        rows = load_documents(spark, landing, "episode_docs", run_date, fmt, ["crew", "guest_stars"], distinct=False)
-        return cls(series, seasons, details, rows)
+        def rows(kind: str, payload: list[str]) -> DataFrame:
+            return load_documents(spark, landing, kind, run_date, fmt, payload, distinct=False)
 
-    def detail_source(self) -> DataFrame:
-        return self.details if self.detail_rows is None else self.detail_rows
+        return cls(
+            rows("series_docs", ["number_of_seasons"]),
+            rows("season_docs", ["episodes"]),
+            rows("episode_docs", ["crew", "guest_stars"]),
+        )
+
+    @property
+    def series(self) -> DataFrame:
+        return self.series_rows.dropDuplicates(DOCUMENT_KEYS["series_docs"])
+
+    @property
+    def seasons(self) -> DataFrame:
+        return self.season_rows.dropDuplicates(DOCUMENT_KEYS["season_docs"])
+
+    @property
+    def details(self) -> DataFrame:
+        return self.detail_rows.dropDuplicates(DOCUMENT_KEYS["episode_docs"])
+
+    def where(self, condition) -> "Documents":
+        return Documents(
+            self.series_rows.where(condition), self.season_rows.where(condition), self.detail_rows.where(condition)
+        )
 
     def regular(self) -> DataFrame:
-        return regular_seasons(self.seasons, self.series)
+        """Regular season documents, each once."""
+        return regular_seasons(self.seasons, self.series_rows)
 
     def episodes(self) -> DataFrame:
         """Listed episodes of regular seasons on every run date, with season totals."""
         return flatten_episodes(self.regular(), with_season_totals=True)
 
     def extraction(self) -> DataFrame:
-        return extract(self.episodes(), self.detail_source())
+        return extract(self.episodes(), self.detail_rows)
+
+    def latest_run_dates(self) -> DataFrame:
+        """Each series' newest run date listing at least one regular-season episode."""
+        listing = regular_seasons(self.season_rows, self.series_rows)
+        return listing.where(F.size("episodes") > 0).groupBy("series_id").agg(F.max("run_date").alias("run_date"))
 
 
 def extraction_history(docs: Documents) -> tuple[DataFrame, DataFrame]:
@@ -73,31 +99,17 @@ def as_snapshots(df: DataFrame) -> DataFrame:
     return df.select(*cols, F.col("run_date").alias(PARTITION_COLUMN))
 
 
-def latest_run_dates(regular: DataFrame) -> DataFrame:
-    """Each series' newest run date that lists at least one episode (one row per series)."""
-    return regular.where(F.size("episodes") > 0).groupBy("series_id").agg(F.max("run_date").alias("run_date"))
-
-
 def kept_documents(docs: Documents) -> Documents:
     """The documents of each series' newest snapshot with episodes, pruned before the join."""
-    regular = docs.regular()
-    latest = latest_run_dates(regular)
+    latest = docs.latest_run_dates()
     keep = ["series_id", "run_date"]
-    return _KeptDocuments(
-        series=docs.series.join(latest, keep, "left_semi"),
-        seasons=regular.join(latest, keep, "left_semi"),
-        details=docs.details.join(latest, keep, "left_semi"),
-        detail_rows=docs.detail_source().join(latest, keep, "left_semi"),
+    return Documents(
+        docs.series_rows.join(latest, keep, "left_semi"),
+        docs.season_rows.join(latest, keep, "left_semi"),
+        docs.detail_rows.join(latest, keep, "left_semi"),
     )
 
 
-class _KeptDocuments(Documents):
-    """Documents whose season side is already restricted to regular seasons."""
-
-    def regular(self) -> DataFrame:
-        return self.seasons
-
-
 def kept_snapshot(docs: Documents) -> tuple[DataFrame, DataFrame]:
     """Trusted-style episodes and actors of each series' newest snapshot."""
     episodes, actors = extraction_history(kept_documents(docs))

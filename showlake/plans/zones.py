@@ -53,7 +53,7 @@ def merged_root(lake: str) -> str:
 
 def document_run_dates(spark: SparkSession, landing: str, fmt: str = "parquet") -> list[dt.date]:
     """Distinct run dates of the series documents (bounded by the extraction calendar)."""
-    series = Documents.load(spark, landing, fmt=fmt).series
+    series = Documents.load(spark, landing, fmt=fmt).series_rows
     return sorted(r["run_date"] for r in series.select("run_date").distinct().collect())
 
 
@@ -111,13 +111,11 @@ def backfill(
     """
     docs = Documents.load(spark, landing, fmt=fmt)
     if run_dates is None:
-        dates = sorted(r["run_date"] for r in docs.series.select("run_date").distinct().collect())
+        dates = sorted(r["run_date"] for r in docs.series_rows.select("run_date").distinct().collect())
     else:
         dates = sorted({as_date(d) for d in run_dates})
         keep = F.col("run_date").isin(dates)
-        docs = Documents(
-            docs.series.where(keep), docs.seasons.where(keep), docs.details.where(keep), docs.detail_source().where(keep)
-        )
+        docs = docs.where(keep)
     if not dates:
         return []
 

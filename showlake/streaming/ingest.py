@@ -75,12 +75,12 @@ def _bronze_schema(kind: str) -> T.StructType:
 
 
 def bronze_documents(spark: SparkSession, work: str, run_dates: list[dt.date]) -> Documents:
-    """Deduplicated documents of the given run dates from bronze (partition-pruned)."""
+    """Documents of the given run dates from bronze (partition-pruned), repeats included."""
     def read(kind: str) -> DataFrame:
         path = bronze_path(work, kind)
         df = spark.read.schema(_bronze_schema(kind)).option("basePath", path).parquet(path)
         cols = DOCUMENT_KEYS[kind] + PAYLOAD[kind]
-        return df.where(F.col("run_date").isin(run_dates)).select(*cols).dropDuplicates(DOCUMENT_KEYS[kind])
+        return df.where(F.col("run_date").isin(run_dates)).select(*cols)
 
     return Documents(read("series_docs"), read("season_docs"), read("episode_docs"))
 
