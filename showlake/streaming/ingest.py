@@ -4,12 +4,13 @@ The three document kinds arrive as Parquet files under ``<stream_root>/<kind>/``
 landing order, late and repeated files included. One streaming query reads all three
 (a union of three file sources) and handles each micro-batch in ``foreachBatch``:
 
-1. the batch's documents are written to a bronze table, into a folder named after the
-   batch id and partitioned by run date. A replayed batch (after a restart) overwrites
-   its own folder, so bronze holds each landed file once;
-2. the run dates present in the batch are rebuilt: their documents are read back from
-   bronze (partition pruning on run_date), deduplicated and extracted exactly as the
-   batch backfill does, and their trusted partitions are replaced.
+1. the batch's documents are appended to a bronze table partitioned by run date and
+   then batch id (``run_date=D/batch_id=N``). Dynamic partition overwrite makes a
+   replayed batch (after a restart) replace its own folders, so bronze holds each
+   landed file once;
+2. the run dates present in the batch are rebuilt: only those dates' bronze folders are
+   listed and read, deduplicated and extracted exactly as the batch backfill does, and
+   their trusted partitions are replaced.
 
 A late document therefore revises only its own run date's snapshot, and the final
 trusted tables equal a batch backfill over the same documents, however often the
@@ -70,17 +71,34 @@ def _bronze_schema(kind: str) -> T.StructType:
     cols = [c for c in DOCUMENT_KEYS[kind] if c != "run_date"] + ["landed_at", *PAYLOAD[kind]]
     return T.StructType(
         [fields[c] for c in cols]
-        + [T.StructField("batch_id", T.LongType()), T.StructField("run_date", T.DateType())]
+        + [T.StructField("run_date", T.DateType()), T.StructField("batch_id", T.LongType())]
     )
 
 
+def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        if hpath.getFileSystem(conf).exists(hpath):
+            out.append(p)
+    return out
+
+
 def bronze_documents(spark: SparkSession, work: str, run_dates: list[dt.date]) -> Documents:
-    """Documents of the given run dates from bronze (partition-pruned), repeats included."""
+    """Documents of the given run dates from bronze, repeats included.
+
+    Only the folders of those dates are listed, so the cost of a rebuild does not grow
+    with the number of batches the stream has seen.
+    """
     def read(kind: str) -> DataFrame:
-        path = bronze_path(work, kind)
-        df = spark.read.schema(_bronze_schema(kind)).option("basePath", path).parquet(path)
+        base = bronze_path(work, kind)
         cols = DOCUMENT_KEYS[kind] + PAYLOAD[kind]
-        return df.where(F.col("run_date").isin(run_dates)).select(*cols)
+        paths = _existing(spark, [f"{base}/run_date={d.isoformat()}" for d in run_dates])
+        if not paths:
+            return spark.createDataFrame([], _bronze_schema(kind)).select(*cols)
+        return spark.read.schema(_bronze_schema(kind)).option("basePath", base).parquet(*paths).select(*cols)
 
     return Documents(read("series_docs"), read("season_docs"), read("episode_docs"))
 
@@ -116,11 +134,11 @@ def _handle_batch(work: str, lake: str):
             dates = sorted(r["run_date"] for r in batch.select("run_date").distinct().collect())
             for kind in DOCUMENT_KEYS:
                 docs = batch.where(F.col(KIND_COLUMN) == kind).select(
-                    *DOCUMENT_KEYS[kind], "landed_at", *PAYLOAD[kind]
+                    *DOCUMENT_KEYS[kind], "landed_at", *PAYLOAD[kind], F.lit(batch_id).cast("long").alias("batch_id")
                 )
                 (
-                    docs.write.mode("overwrite").partitionBy("run_date")
-                    .parquet(f"{bronze_path(work, kind)}/batch_id={batch_id}")
+                    docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("run_date", "batch_id").parquet(bronze_path(work, kind))
                 )
         finally:
             batch.unpersist()
