@@ -288,7 +288,7 @@ def refined_star_run(spark, landing):
 
 
 def refined_star_all_snapshots(spark, landing):
-    """The star refined from every trusted snapshot, as the original job did."""
+    """The star refined from every trusted snapshot, each restamped with the refine date."""
     lake = _history_lake(spark, landing)
     zones.run_refined(spark, lake, refine_date(spark, landing), snapshots="all")
     return zones.refined_star(spark, lake)["fact_episodes"].select(*star.FACT_COLUMNS)

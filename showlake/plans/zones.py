@@ -175,7 +175,7 @@ def run_refined(
     """Build and write the star from the trusted history.
 
     ``snapshots="latest"`` keeps each series' newest snapshot, so reruns never double
-    the fact; ``"all"`` reproduces the original behaviour of refining every snapshot.
+    the fact; ``"all"`` refines every snapshot, restamped with the refine date.
     The kept rows are persisted while the six tables are written from them.
     """
     episodes, actors = trusted_history(spark, lake)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns, for testing the jobs.
+"""Expected-result SQL (DuckDB dialect) stating what each job returns, for testing the jobs.
 
 Each ``<job>.sql`` file holds the final query of one job; ``_documents.sql`` holds the
 shared steps over the landed documents that every query builds on. The queries run

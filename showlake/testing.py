@@ -1,4 +1,4 @@
-"""Helpers for checking job output against reference SQL run in DuckDB."""
+"""Helpers for checking job output against expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from showlake.sources.documents import DOCUMENT_KINDS, document_path
 
 
 def duckdb_rows(landing: str, name: str) -> tuple[list[str], list[tuple]]:
-    """Run a job's reference SQL over the landing folder; returns column names and rows."""
+    """Run a job's expected-result SQL over the landing folder; returns column names and rows."""
     import duckdb
 
     con = duckdb.connect()
@@ -80,7 +80,7 @@ def compare_rows(actual: list, expected: list, rel: float = 1e-9, abs_: float =
 
 
 def check_against_sql(df: DataFrame, landing: str, name: str, ordered: bool = False, **tol) -> str | None:
-    """Compare a job's DataFrame with its reference SQL: column names, then rows."""
+    """Compare a job's DataFrame with its expected-result SQL: column names, then rows."""
     cols, expected = duckdb_rows(landing, name)
     if list(df.columns) != cols:
         return f"columns {df.columns} != expected {cols}"

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what that SQL states."""
+"""Every job with expected-result SQL returns exactly what that SQL states."""
 
 from __future__ import annotations
 
