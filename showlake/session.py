@@ -26,9 +26,39 @@ LOCAL_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "showlake", conf: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app)
-    for key, value in {**LOCAL_DEFAULTS, **(conf or {})}.items():
+# Starting points for a large cluster (hundreds of executors, tens of TB of documents).
+# AQE picks the real shuffle width from map output sizes, so the initial number only
+# has to be large enough; skew splitting covers hot keys such as the empty directors
+# text or a long-running daily serial.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(
+    master: str | None = "local[*]", app: str = "showlake", conf: dict | None = None, cluster: bool = False
+) -> SparkSession:
+    """A session with this package's defaults; ``cluster=True`` uses CLUSTER_DEFAULTS.
+
+    ``master=None`` leaves the master to spark-submit.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    defaults = CLUSTER_DEFAULTS if cluster else LOCAL_DEFAULTS
+    for key, value in {**defaults, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
