@@ -31,8 +31,6 @@ from showlake.operators.flatten import (
     crew_director_names as _crew_director_names,
     episode_directors_text,
     flatten_guest_stars as _flatten_guest_stars,
-    raw_actor_rows as _raw_actor_rows,
-    raw_episode_rows,
     season_vote_totals as _season_vote_totals,
 )
 from showlake.operators.snapshots import (
@@ -43,11 +41,11 @@ from showlake.operators.snapshots import (
 )
 from showlake.plans import zones
 from showlake.plans.history import Documents, as_snapshots, extraction_history, kept_snapshot
-from showlake.schemas import DOCUMENT_KEYS, DIMENSION_NAMES, PARTITION_COLUMN, STAR_NAMES
+from showlake.schemas import DOCUMENT_KEYS, DIMENSION_NAMES, PARTITION_COLUMN
 from showlake.session import new_work_dir
 from showlake.sources import raw as raw_source
 from showlake.sources.documents import load_documents
-from showlake.sources.refined import read_star, write_fact as _write_fact
+from showlake.sources.refined import write_fact as _write_fact
 from showlake.sources.trusted import read_trusted as _read_trusted, write_trusted_day
 from showlake.sources.views import register_views as _register_views
 

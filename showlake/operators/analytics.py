@@ -103,15 +103,18 @@ def season_summary(fact: DataFrame) -> DataFrame:
 def season_episode_rollup(fact: DataFrame) -> DataFrame:
     """Season subtotals and episode rows in one table, marked by level (0 episode, 1 season).
 
-    A rollup over (series, season, episode) that keeps only the two wanted levels; the
-    series and grand-total levels are dropped by ``grouping_id`` before anything else.
+    Grouping sets name exactly the two wanted levels, so each fact row is expanded
+    twice (not four times, as a full rollup with series and grand totals would).
     """
-    rolled = fact.rollup("series_id", "season_id", "episode_number").agg(
+    rolled = fact.groupingSets(
+        [["series_id", "season_id", "episode_number"], ["series_id", "season_id"]],
+        "series_id", "season_id", "episode_number",
+    ).agg(
         F.grouping_id().alias("_gid"),
         exact_mean("vote_average").alias("mean_rating"),
         F.sum(F.col("vote_count").cast("long")).alias("total_votes"),
     )
-    return rolled.where(F.col("_gid") <= 1).select(
+    return rolled.select(
         "series_id", "season_id", "episode_number", F.col("_gid").cast("int").alias("level"),
         "mean_rating", "total_votes",
     )

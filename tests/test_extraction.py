@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from showlake import jobs
 from showlake.operators.flatten import season_vote_totals
 from showlake.plans.history import Documents, extraction_history
-from tests.fixtures import EPISODES, RUN, documents, write_landing
+from tests.fixtures import RUN, documents, write_landing
 
 
 def _by_key(rows, *cols):

@@ -9,7 +9,6 @@ import os
 from pyspark.sql import functions as F
 
 from showlake.plans import zones
-from showlake.plans.history import Documents, extraction_history
 from showlake.sources.raw import raw_day_path, read_raw_json, write_raw_json
 from showlake.sources.trusted import read_trusted, write_trusted_day
 from tests.fixtures import EPISODES, RUN, documents, write_landing
