@@ -70,14 +70,17 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+LOCAL_SCRATCH_KEY = "showlake.local.scratch.dir"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared scratch folder of this session."""
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    """The shared scratch folder of this session (``spark.checkpoint.dir``)."""
+    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
     if root:
         return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+    local = spark.conf.get(LOCAL_SCRATCH_KEY, None)
+    if local:
+        return local.rstrip("/")
     raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at storage shared by all executors")
 
 
@@ -89,7 +92,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise
         root = tempfile.mkdtemp(prefix="showlake-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        spark.conf.set(LOCAL_SCRATCH_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root}/rdd")
     return root

@@ -6,7 +6,6 @@ TEST_DATA_DIR names the folder holding the sf0.001, sf0.01 and sf0.1 landing fol
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -22,8 +21,6 @@ def data_dir(name: str) -> str:
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
     session = build_session("local[8]", "showlake-tests", conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="showlake-tests-"))
     yield session
     session.stop()
 
