@@ -591,6 +591,16 @@ def rating_decline_onset(spark, landing):
     return analytics.rating_decline_onset(refined_fact(spark, landing))
 
 
+def director_rating_trend(spark, landing):
+    """Each director's episodes and mean rating per air year."""
+    return analytics.director_rating_trend(refined_fact(spark, landing))
+
+
+def guest_star_rating_lift(spark, landing):
+    """Guest actors' episodes rated against their series' average."""
+    return analytics.guest_star_rating_lift(refined_fact(spark, landing), _dim_cast(spark, landing))
+
+
 def actor_episode_counts(spark, landing):
     return analytics.actor_episode_counts(_dim_cast(spark, landing))
 

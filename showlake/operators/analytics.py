@@ -271,3 +271,41 @@ def actor_episode_counts(cast: DataFrame) -> DataFrame:
 def approx_distinct_guests_by_series(cast: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct guest actors per series (relative sd ``rsd``)."""
     return cast.groupBy("series_id").agg(F.approx_count_distinct("actor", rsd).alias("guests"))
+
+
+def director_rating_trend(fact: DataFrame) -> DataFrame:
+    """Each director's episodes and mean rating per air year, across the catalogue.
+
+    Shows directors whose work is received better or worse over time; undated episodes
+    form the null year. Names merge across series as binary strings.
+    """
+    credits = director_credits(fact).join(
+        fact.select(*EPISODE_KEY, F.year("air_date").alias("year")), EPISODE_KEY
+    )
+    return credits.groupBy("director_name", "year").agg(
+        F.count(F.lit(1)).alias("episodes"), exact_mean("vote_average").alias("mean_rating")
+    )
+
+
+def guest_star_rating_lift(fact: DataFrame, cast: DataFrame) -> DataFrame:
+    """How episodes with a guest actor rate against their series' average.
+
+    For each non-null actor: the distinct episodes they appear in, the mean rating of
+    those episodes, the mean of their series' overall means taken over the same
+    episodes, and the lift between the two. Both sides are plain aggregates; the cast
+    is reduced to one row per actor and episode before joining.
+    """
+    series_mean = fact.groupBy("series_id").agg(exact_mean("vote_average").alias("_series_mean"))
+    rated = fact.where(F.col("vote_average").isNotNull()).select(*EPISODE_KEY, "vote_average").join(
+        series_mean, "series_id"
+    )
+    appearances = cast.where(F.col("actor").isNotNull()).select(
+        "actor", "series_id", F.col("season").alias("season_id"), "episode_number"
+    ).distinct()
+    joined = appearances.join(rated, EPISODE_KEY)
+    stats = joined.groupBy("actor").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        exact_mean("vote_average").alias("mean_rating"),
+        F.avg("_series_mean").alias("series_baseline"),
+    )
+    return stats.withColumn("lift", F.col("mean_rating") - F.col("series_baseline"))

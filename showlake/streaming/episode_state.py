@@ -3,11 +3,14 @@
 Two streaming queries, each with its own checkpointed state:
 
 1. **Regular-season check.** Series and season documents are one stream, keyed by
-   (series_id, run_date). A stateful function remembers the series' season count for
-   that run date and holds season episodes that arrive before their series document.
-   Once the count is known it emits the episodes of regular seasons (1..count), each
-   as one JSON text so that values pass through Python untouched. The output is an
-   exactly-once Parquet file sink.
+   (series_id, run_date, season). Each series document is fanned out to its seasons
+   0..number_of_seasons, so a season key learns from its own group whether it is a
+   regular season; a group never holds more than one season's episodes. A stateful
+   function emits a regular season's episodes chunk by chunk as they arrive, and holds
+   only the episodes that arrive before their series document. Episodes travel as JSON
+   text so that values pass through Python untouched. The output is an exactly-once
+   Parquet file sink. Seasons that no series document covers (announced seasons above
+   the count, dates whose series fetch failed) stay held in state.
 2. **Newest value per episode.** That sink is read as a stream and aggregated per
    (series_id, season, episode_number) with ``max_by(values, run_date)``: a late
    document of an older run date never replaces a newer one, and repeated documents
@@ -41,7 +44,7 @@ LISTED_SCHEMA = T.StructType([
 ])
 STATE_SCHEMA = T.StructType([
     T.StructField("known", T.BooleanType()),
-    T.StructField("number_of_seasons", T.LongType()),
+    T.StructField("regular", T.BooleanType()),
     T.StructField("pending", T.StringType()),
 ])
 STATE_COLUMNS = [
@@ -57,15 +60,16 @@ def _documents(spark: SparkSession, stream_root: str, files_per_trigger: int | N
         return reader.parquet(f"{stream_root.rstrip('/')}/{kind}")
 
     series = read("series_docs", SERIES_DOC).select(
-        "series_id", "run_date", F.lit(True).alias("is_series"), "number_of_seasons",
-        F.lit(None).cast("long").alias("season"), F.lit(None).cast("string").alias("episode"),
+        "series_id", "run_date", F.lit(True).alias("is_series"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("number_of_seasons"), F.lit(0).cast("long"))))
+        .alias("season"),
+        F.lit(None).cast("string").alias("episode"),
     )
     seasons = read("season_docs", SEASON_DOC).select(
-        "series_id", "run_date", F.lit(False).alias("is_series"), F.lit(None).cast("long").alias("number_of_seasons"),
+        "series_id", "run_date", F.lit(False).alias("is_series"),
         F.col("season_number").alias("season"), F.explode("episodes").alias("e"),
     ).select(
-        "series_id", "run_date", "is_series", "number_of_seasons", "season",
-        F.to_json("e", {"ignoreNullFields": "false"}).alias("episode"),
+        "series_id", "run_date", "is_series", "season", F.to_json("e", {"ignoreNullFields": "false"}).alias("episode"),
     )
     return series.unionByName(seasons)
 
@@ -73,28 +77,35 @@ def _documents(spark: SparkSession, stream_root: str, files_per_trigger: int | N
 def _regular_episodes(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Per (series_id, run_date): emit listed episodes once the season count is known."""
-    series_id, run_date = key
+    """Per (series_id, run_date, season): emit the season's episodes once it is known regular.
+
+    A series-document row in the group means the season lies in 0..number_of_seasons;
+    season 0 holds specials and never counts.
+    """
+    series_id, run_date, season = key
     if state.exists:
-        known, count, pending_text = state.get
+        known, regular, pending_text = state.get
         pending = json.loads(pending_text) if pending_text else []
     else:
-        known, count, pending = False, None, []
+        known, regular, pending = False, False, []
+    columns = ["series_id", "season", "run_date", "episode"]
+
+    def rows(episodes) -> pd.DataFrame:
+        return pd.DataFrame([(series_id, season, run_date, e) for e in episodes], columns=columns)
+
     for pdf in batches:
-        series_rows = pdf[pdf["is_series"]]
-        if len(series_rows):
-            known = True
-            value = series_rows["number_of_seasons"].iloc[0]
-            count = None if pd.isna(value) else int(value)
-        episodes = pdf[~pdf["is_series"]]
-        pending.extend([int(s), e] for s, e in zip(episodes["season"], episodes["episode"]))
-    out = []
-    if known:
-        if count is not None:
-            out = [(series_id, s, run_date, e) for s, e in pending if 1 <= s <= count]
-        pending = []
-    state.update((known, count, json.dumps(pending)))
-    yield pd.DataFrame(out, columns=["series_id", "season", "run_date", "episode"])
+        if not known and pdf["is_series"].any():
+            known, regular = True, season >= 1
+            if regular and pending:
+                yield rows(pending)
+            pending = []
+        episodes = pdf.loc[~pdf["is_series"], "episode"].tolist()
+        if not known:
+            pending.extend(episodes)
+        elif regular and episodes:
+            yield rows(episodes)
+    state.update((known, regular, json.dumps(pending)))
+    yield rows([])
 
 
 def start_regular_check(
@@ -104,7 +115,7 @@ def start_regular_check(
     # of this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     docs = _documents(spark, stream_root, files_per_trigger)
-    listed = docs.groupBy("series_id", "run_date").applyInPandasWithState(
+    listed = docs.groupBy("series_id", "run_date", "season").applyInPandasWithState(
         _regular_episodes, LISTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return (
