@@ -53,13 +53,15 @@ class Documents:
             rows("episode_docs", ["crew", "guest_stars"]),
         )
 
+    # Series and season rows are pruned to their key and payload, so a plain distinct
+    # (a hash aggregate on those columns) removes repeats without a sort.
     @property
     def series(self) -> DataFrame:
-        return self.series_rows.dropDuplicates(DOCUMENT_KEYS["series_docs"])
+        return self.series_rows.distinct()
 
     @property
     def seasons(self) -> DataFrame:
-        return self.season_rows.dropDuplicates(DOCUMENT_KEYS["season_docs"])
+        return self.season_rows.distinct()
 
     @property
     def details(self) -> DataFrame:

@@ -6,10 +6,9 @@ with a declared schema: a file whose types disagree with it fails the read (JSON
 parsed in FAILFAST mode), so a malformed payload stops the run instead of turning into
 nulls further down.
 
-A landed file can arrive twice; copies share their document key, so deduplicating on
-the key (which Spark does as a partial aggregate before the shuffle) keeps each
-document once. Deduplicating on the same columns that the extraction join later uses
-lets the join reuse that shuffle's partitioning.
+A landed file can arrive twice; copies are identical rows sharing their document key,
+so a distinct over the pruned columns (a partial aggregate before the shuffle) keeps
+each document once.
 """
 
 from __future__ import annotations
@@ -59,7 +58,9 @@ def load_documents(
         keep = list(dict.fromkeys(DOCUMENT_KEYS[kind] + list(columns)))
         df = df.select(*keep)
     if distinct:
-        df = df.dropDuplicates(DOCUMENT_KEYS[kind])
+        # Copies of a document are identical rows, so a distinct over the (pruned)
+        # columns keeps each document once; it runs as a hash aggregate.
+        df = df.distinct()
     return df
 
 
