@@ -191,12 +191,14 @@ def full_view(star: dict[str, DataFrame]) -> DataFrame:
     """The consolidated table, one row per episode and guest credit.
 
     Lookups that cannot add rows go first; the cast, which multiplies rows, joins last.
-    The date dimension contributes no column, so it is not joined at all.
+    The two lookups keyed by episode run back to back, so when both are shuffle joins
+    they share one partitioning of the fact. The date dimension contributes no column,
+    so it is not joined at all.
     """
     fact = star["fact_episodes"]
     v = join_seasons(fact, star["dim_seasons"])
-    v = join_episodes(v, star["dim_episodes"])
     v = join_directors(v, star["dim_directors"])
+    v = join_episodes(v, star["dim_episodes"])
     v = join_cast(v, star["dim_cast"])
     return v.select(
         "series_id",
