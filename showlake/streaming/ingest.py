@@ -15,6 +15,11 @@ landing order, late and repeated files included. One streaming query reads all t
 A late document therefore revises only its own run date's snapshot, and the final
 trusted tables equal a batch backfill over the same documents, however often the
 stream was stopped and restarted. Progress lives in the query's checkpoint.
+
+Each micro-batch rebuilds every run date it touches in full, so the work per batch
+follows the size of those dates, not of the batch. Run it as scheduled catch-ups
+(``availableNow``, the default, without a per-trigger file cap): all files landed
+since the last run form one batch, and each touched date is rebuilt once per run.
 """
 
 from __future__ import annotations
