@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from showlake.operators import analytics, monitoring, star
 from showlake.operators.flatten import (
+    raw_actor_rows as _actor_rows_of,
+    raw_episode_rows as _episode_rows_of,
     attach_episode_details as _attach_episode_details,
     attach_season_totals as _attach_season_totals,
     crew_director_names as _crew_director_names,
@@ -40,7 +42,7 @@ from showlake.operators.snapshots import (
     stamp_processing_date as _stamp,
 )
 from showlake.plans import zones
-from showlake.plans.history import Documents, as_snapshots, extraction_history, kept_snapshot
+from showlake.plans.history import Documents, as_snapshots, extraction_history, kept_documents, kept_snapshot
 from showlake.schemas import DOCUMENT_KEYS, DIMENSION_NAMES, PARTITION_COLUMN
 from showlake.session import new_work_dir
 from showlake.sources import raw as raw_source
@@ -94,8 +96,19 @@ def _dim_cast(spark, landing) -> DataFrame:
     return star.dim_cast(_kept_actors(spark, landing))
 
 
+def _kept_materialized(spark, landing):
+    """The newest snapshot's episodes and actors from one checkpointed extraction.
+
+    Jobs that need the fact and the cast together would otherwise extract the kept
+    snapshot once per branch of their plan; the checkpoint (in the shared scratch
+    folder) computes it once and cuts the lineage.
+    """
+    extracted = kept_documents(_docs(spark, landing)).extraction().checkpoint(eager=True)
+    return as_snapshots(_episode_rows_of(extracted)), as_snapshots(_actor_rows_of(extracted))
+
+
 def _star(spark, landing) -> dict[str, DataFrame]:
-    episodes, actors = _kept(spark, landing)
+    episodes, actors = _kept_materialized(spark, landing)
     return zones.build_star(episodes, actors, refine_date(spark, landing))
 
 
@@ -462,8 +475,8 @@ def join_episodes(spark, landing):
 
 
 def join_cast(spark, landing):
-    fact = refined_fact(spark, landing)
-    return star.join_cast(fact, _dim_cast(spark, landing)).select(
+    built = _star(spark, landing)
+    return star.join_cast(built["fact_episodes"], built["dim_cast"]).select(
         "series_id", "season_id", "episode_number", "actor_id", "actor", "character")
 
 
@@ -598,7 +611,8 @@ def director_rating_trend(spark, landing):
 
 def guest_star_rating_lift(spark, landing):
     """Guest actors' episodes rated against their series' average."""
-    return analytics.guest_star_rating_lift(refined_fact(spark, landing), _dim_cast(spark, landing))
+    built = _star(spark, landing)
+    return analytics.guest_star_rating_lift(built["fact_episodes"], built["dim_cast"])
 
 
 def actor_episode_counts(spark, landing):
