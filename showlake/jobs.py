@@ -419,80 +419,97 @@ def dashboard_refresh(spark, landing):
 # Star ------------------------------------------------------------------------------
 
 def dim_seasons(spark, landing):
+    """Season dimension of the kept snapshot: season ids with their vote totals."""
     return star.dim_seasons(refined_fact(spark, landing))
 
 
 def dim_episodes(spark, landing):
+    """Episode dimension of the kept snapshot: episode key, title and air date."""
     return star.dim_episodes(refined_fact(spark, landing))
 
 
 def dim_cast(spark, landing):
+    """Cast bridge of the kept snapshot: distinct guest credits with catalogue-wide actor ids."""
     return _dim_cast(spark, landing)
 
 
 def dim_directors(spark, landing):
+    """Director dimension: untrimmed comma tokens of the directors text with rank ids."""
     return star.dim_directors(refined_fact(spark, landing))
 
 
 def dim_dates(spark, landing):
+    """Date dimension: each air date that occurs, with its integer key and parts."""
     return star.dim_dates(refined_fact(spark, landing))
 
 
 def explode_directors(spark, landing):
+    """One row per untrimmed comma token of each kept episode's directors text."""
     return star.explode_directors(refined_fact(spark, landing))
 
 
 def split_names(spark, landing):
+    """Each kept episode's directors text split into its untrimmed comma tokens."""
     return star.split_names_frame(refined_fact(spark, landing))
 
 
 def actor_ids(spark, landing):
+    """Gapless actor ids in binary name order (null first), numbered range by range."""
     return star.actor_ids(_kept_actors(spark, landing))
 
 
 def director_ids(spark, landing):
+    """Gapless ids of the untrimmed director tokens in binary order."""
     return star.director_ids(refined_fact(spark, landing))
 
 
 def episode_directors(spark, landing):
+    """Bridge of kept episodes to trimmed, non-empty, distinct director names."""
     return star.episode_directors(refined_fact(spark, landing))
 
 
 def full_view(spark, landing):
+    """The consolidated view over the refined star: one row per episode and guest credit."""
     return star.full_view(_star(spark, landing))
 
 
 def join_seasons(spark, landing):
+    """Each kept episode with its season vote total from the season dimension."""
     fact = refined_fact(spark, landing)
     return star.join_seasons(fact, star.dim_seasons(fact)).select(
         "series_id", "season_id", "episode_number", "season_total_vote_count")
 
 
 def join_episodes(spark, landing):
+    """Each kept episode's title and air date from the episode dimension."""
     fact = refined_fact(spark, landing)
     return star.join_episodes(fact, star.dim_episodes(fact)).select(
         "series_id", "season_id", "episode_number", "title", "air_date")
 
 
 def join_cast(spark, landing):
+    """Kept episodes fanned out to their guest credits; no guests, one row of nulls."""
     built = _star(spark, landing)
     return star.join_cast(built["fact_episodes"], built["dim_cast"]).select(
         "series_id", "season_id", "episode_number", "actor_id", "actor", "character")
 
 
 def join_directors(spark, landing):
+    """The director looked up by the whole directors text (co-directed episodes miss)."""
     fact = refined_fact(spark, landing)
     return star.join_directors(fact, star.dim_directors(fact)).select(
         "series_id", "season_id", "episode_number", "directors", "director_id", "director_name")
 
 
 def join_dates(spark, landing):
+    """Each kept episode's calendar row looked up by air date."""
     fact = refined_fact(spark, landing)
     return star.join_dates(fact, star.dim_dates(fact)).select(
         "series_id", "season_id", "episode_number", "date_id", "year", "month", "day")
 
 
 def episode_label(spark, landing):
+    """Each kept episode's unpadded season-x-episode label."""
     from showlake.functions.columns import episode_label as label
 
     return refined_fact(spark, landing).select(
@@ -507,52 +524,64 @@ def rating_by_season(spark, landing):
 
 
 def rating_by_year(spark, landing):
+    """Mean, minimum and maximum episode rating per series and air year."""
     return analytics.rating_by_year(refined_fact(spark, landing))
 
 
 def director_episode_counts(spark, landing):
+    """Episodes each director directed in each series, co-directors credited in full."""
     return analytics.director_episode_counts(refined_fact(spark, landing))
 
 
 def director_season_episode_counts(spark, landing):
+    """Episodes each director directed in each season of each series."""
     return analytics.director_season_episode_counts(refined_fact(spark, landing))
 
 
 def director_ratings(spark, landing):
+    """Mean episode rating and episode count of each director over a series."""
     return analytics.director_ratings(refined_fact(spark, landing)).select(
         "series_id", "director_name", "episodes", "mean_rating")
 
 
 def director_season_ratings(spark, landing):
+    """Mean episode rating and episode count of each director per season."""
     return analytics.director_season_ratings(refined_fact(spark, landing)).select(
         "series_id", "season_id", "director_name", "episodes", "mean_rating")
 
 
 def director_ranking(spark, landing):
+    """Directors of each series ranked by mean rating, then episodes, then name."""
     return analytics.director_ranking(refined_fact(spark, landing))
 
 
 def director_season_ranking(spark, landing):
+    """Directors ranked within each season by mean rating, then episodes, then name."""
     return analytics.director_ranking(refined_fact(spark, landing), per_season=True)
 
 
 def season_summary(spark, landing):
+    """Season table: mean rating, total votes and episode count per season."""
     return analytics.season_summary(refined_fact(spark, landing))
 
 
 def season_episode_rollup(spark, landing):
+    """Season subtotals and their episode rows together, marked by level."""
     return analytics.season_episode_rollup(refined_fact(spark, landing))
 
 
 def catalogue_director_ratings(spark, landing):
+    """Directors across the catalogue: episodes, series and mean rating."""
     return analytics.catalogue_director_ratings(refined_fact(spark, landing))
 
 
 def catalogue_rating_by_year(spark, landing):
+    """The catalogue's rating trend by air year."""
     return analytics.catalogue_rating_by_year(refined_fact(spark, landing))
 
 
 def votes_vs_rating(spark, landing):
+    """Scatter points of votes against rating, one per kept episode."""
     return analytics.votes_vs_rating(refined_fact(spark, landing))
 
 
@@ -569,6 +598,7 @@ def drilldown_target(fact: DataFrame) -> tuple[int, int] | None:
 
 
 def season_drilldown(spark, landing):
+    """The drill-down: one season's episodes in episode order."""
     fact = refined_fact(spark, landing)
     target = drilldown_target(fact)
     if target is None:
@@ -577,30 +607,37 @@ def season_drilldown(spark, landing):
 
 
 def votes_rating_relation(spark, landing):
+    """Per series: point count, Pearson r, slope and intercept of rating on votes."""
     return analytics.votes_rating_relation(refined_fact(spark, landing))
 
 
 def votes_rating_relation_by_season(spark, landing):
+    """The votes-versus-rating relation per season."""
     return analytics.votes_rating_relation(refined_fact(spark, landing), per_season=True)
 
 
 def season_rating_change(spark, landing):
+    """Each season's mean rating beside the previous season's, and the change."""
     return analytics.season_rating_change(refined_fact(spark, landing))
 
 
 def top_voted_season(spark, landing):
+    """Each series' most-voted season and its share of the series' votes."""
     return analytics.top_voted_season(refined_fact(spark, landing))
 
 
 def series_rating_summary(spark, landing):
+    """Catalogue overview per series: seasons, episodes, rating, votes, air-date span."""
     return analytics.series_rating_summary(refined_fact(spark, landing))
 
 
 def rating_percentiles_by_season(spark, landing):
+    """Approximate median and 90th percentile of ratings per season."""
     return analytics.rating_percentiles_by_season(refined_fact(spark, landing))
 
 
 def rating_decline_onset(spark, landing):
+    """The season from which each series' ratings fall for good."""
     return analytics.rating_decline_onset(refined_fact(spark, landing))
 
 
@@ -616,10 +653,12 @@ def guest_star_rating_lift(spark, landing):
 
 
 def actor_episode_counts(spark, landing):
+    """Guest actors by episodes, series and distinct characters."""
     return analytics.actor_episode_counts(_dim_cast(spark, landing))
 
 
 def approx_distinct_guests_by_series(spark, landing):
+    """Estimated number of distinct guest actors per series."""
     return analytics.approx_distinct_guests_by_series(_dim_cast(spark, landing))
 
 
@@ -637,14 +676,17 @@ def late_document_report(spark, landing):
 
 
 def unmatched_episode_documents(spark, landing):
+    """Listed episodes without detail documents, and detail documents never listed."""
     docs = _docs(spark, landing)
     return monitoring.unmatched_episode_documents(docs.episodes(), docs.details)
 
 
 def series_snapshot_history(spark, landing):
+    """Per series: run dates fetched and the snapshot the star keeps."""
     docs = _docs(spark, landing)
     return monitoring.series_snapshot_history(docs.series, docs.episodes())
 
 
 def snapshot_vote_growth(spark, landing):
+    """Votes and rating gained by each episode since its previous snapshot."""
     return monitoring.snapshot_vote_growth(_docs(spark, landing).episodes())
