@@ -42,7 +42,14 @@ from showlake.operators.snapshots import (
     stamp_processing_date as _stamp,
 )
 from showlake.plans import zones
-from showlake.plans.history import Documents, as_snapshots, extraction_history, kept_documents, kept_snapshot
+from showlake.plans.history import (
+    Documents,
+    as_snapshots,
+    extraction_history,
+    fact_from_documents,
+    kept_documents,
+    kept_snapshot,
+)
 from showlake.schemas import DOCUMENT_KEYS, DIMENSION_NAMES, PARTITION_COLUMN
 from showlake.session import new_work_dir
 from showlake.sources import raw as raw_source
@@ -57,11 +64,13 @@ DASHBOARD_SEASONS = (1, 2, 3)
 # Parameters derived from the documents ------------------------------------------
 
 def refine_date(spark: SparkSession, landing: str) -> dt.date:
+    """The newest run date of the series documents: the day the refine runs for."""
     docs = Documents.load(spark, landing)
     return docs.series_rows.agg(F.max("run_date")).first()[0]
 
 
 def busiest_run_date(spark: SparkSession, landing: str) -> dt.date:
+    """The run date with the most series documents (earliest on ties): the day single-day jobs run."""
     docs = Documents.load(spark, landing)
     row = (
         docs.series.groupBy("run_date").count()
@@ -83,8 +92,7 @@ def _kept(spark, landing):
 
 def refined_fact(spark: SparkSession, landing: str) -> DataFrame:
     """The refined fact: each series' newest snapshot, typed and stamped with the refine date."""
-    episodes, _ = _kept(spark, landing)
-    return star.fact_episodes(episodes, refine_date(spark, landing))
+    return fact_from_documents(_docs(spark, landing), refine_date(spark, landing))
 
 
 def _kept_actors(spark, landing) -> DataFrame:

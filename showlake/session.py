@@ -102,11 +102,3 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared scratch root, unique to one job run."""
     root = ensure_checkpoint_dir(spark)
     return f"{root}/showlake/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (staging); never used on caller-supplied paths."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)

@@ -77,12 +77,3 @@ def read_season_documents(spark, landing, run_date=None, fmt="parquet") -> DataF
 def read_episode_documents(spark, landing, run_date=None, fmt="parquet") -> DataFrame:
     """Episode-detail documents with crew and guest-star lists."""
     return load_documents(spark, landing, "episode_docs", run_date, fmt, ["crew", "guest_stars"])
-
-
-def read_landing(spark, landing, run_date=None, fmt="parquet") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three document sets the extraction needs, deduplicated and pruned."""
-    return (
-        read_series_documents(spark, landing, run_date, fmt),
-        read_season_documents(spark, landing, run_date, fmt),
-        read_episode_documents(spark, landing, run_date, fmt),
-    )
