@@ -1,7 +1,9 @@
 """Landed API documents: series, season and episode-detail payloads.
 
-A landing folder holds one dataset per document kind, either Parquet
-(``<root>/<kind>.parquet``) or JSON (``<root>/<kind>/``). Documents are always read
+A landing folder holds one dataset per document kind, as Parquet
+(``<root>/<kind>.parquet``), as a Parquet folder (``fmt="parquet_dir"``:
+``<root>/<kind>/``, typically partitioned as ``run_date=YYYY-MM-DD/``, so a one-day run
+reads only that day's files) or as JSON (``<root>/<kind>/``). Documents are always read
 with a declared schema: a file whose types disagree with it fails the read (JSON is
 parsed in FAILFAST mode), so a malformed payload stops the run instead of turning into
 nulls further down.
@@ -26,7 +28,8 @@ DOCUMENT_KINDS = tuple(DOCUMENT_SCHEMAS)
 def document_path(landing: str, kind: str, fmt: str = "parquet") -> str:
     if kind not in DOCUMENT_SCHEMAS:
         raise ValueError(f"unknown document kind {kind!r}; expected one of {DOCUMENT_KINDS}")
-    return f"{landing.rstrip('/')}/{kind}.parquet" if fmt == "parquet" else f"{landing.rstrip('/')}/{kind}"
+    root = landing.rstrip("/")
+    return f"{root}/{kind}.parquet" if fmt == "parquet" else f"{root}/{kind}"
 
 
 def load_documents(
@@ -48,6 +51,8 @@ def load_documents(
     path = document_path(landing, kind, fmt)
     if fmt == "parquet":
         df = reader.parquet(path)
+    elif fmt == "parquet_dir":
+        df = reader.option("basePath", path).parquet(path)
     elif fmt == "json":
         df = reader.option("mode", "FAILFAST").json(path)
     else:

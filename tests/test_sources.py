@@ -44,3 +44,21 @@ def test_run_date_keeps_one_day(spark, small):
 def test_unknown_kind_is_rejected(spark, small):
     with pytest.raises((KeyError, ValueError)):
         load_documents(spark, small, "movie_docs")
+
+
+def test_partitioned_landing_prunes_days(spark, tmp_path):
+    from tests.fixtures import RUN
+    import datetime as dt
+
+    nxt = RUN + dt.timedelta(days=1)
+    pq = write_landing(spark, str(tmp_path / "pq"), documents(), documents(run_date=nxt))
+    folder = str(tmp_path / "dir")
+    for kind in DOCUMENT_KINDS:
+        spark.read.parquet(document_path(pq, kind)).write.partitionBy("run_date").parquet(
+            document_path(folder, kind, "parquet_dir")
+        )
+    docs = Documents.load(spark, folder, nxt, fmt="parquet_dir")
+    episodes, _ = extraction_history(docs)
+    assert episodes.count() == 5
+    plan = docs.detail_rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_date" in plan
