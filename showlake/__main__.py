@@ -46,11 +46,13 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("landing")
     b.add_argument("lake")
     b.add_argument("--no-raw", action="store_true", help="build only the trusted history")
+    b.add_argument("--format", default="parquet", choices=["parquet", "parquet_dir", "json"])
 
     d = sub.add_parser("day", help="raw and trusted zones for one run date")
     d.add_argument("landing")
     d.add_argument("lake")
     d.add_argument("run_date")
+    d.add_argument("--format", default="parquet", choices=["parquet", "parquet_dir", "json"])
 
     r = sub.add_parser("refine", help="build the star from the trusted history")
     r.add_argument("lake")
@@ -79,10 +81,10 @@ def main(argv: list[str] | None = None) -> int:
             else:
                 df.show(args.show, truncate=False)
         elif args.command == "backfill":
-            dates = zones.backfill(spark, args.landing, args.lake, raw_folders=not args.no_raw)
+            dates = zones.backfill(spark, args.landing, args.lake, fmt=args.format, raw_folders=not args.no_raw)
             print(f"processed {len(dates)} run dates")
         elif args.command == "day":
-            zones.run_day(spark, args.landing, args.lake, args.run_date)
+            zones.run_day(spark, args.landing, args.lake, args.run_date, args.format)
         elif args.command == "refine":
             paths = zones.run_refined(spark, args.lake, args.refine_date, "all" if args.all_snapshots else "latest")
             print("\n".join(f"{k}\t{v}" for k, v in paths.items()))
