@@ -106,8 +106,9 @@ def backfill(
     The extraction of all requested dates is one plan. Its rows go to the trusted
     tables with dynamic partition overwrite (only those dates are replaced); dates
     that yield no rows get their partition emptied explicitly. Each day's raw folders
-    are then written from that day's trusted partition, a partition-pruned read,
-    several days at a time. Returns the dates processed.
+    are then written from that day's trusted partition folder (read directly, so no
+    job lists the whole table), several days at a time; ``raw_folders=False`` skips
+    them when only the trusted history is wanted. Returns the dates processed.
     """
     docs = Documents.load(spark, landing, fmt=fmt)
     if run_dates is None:
