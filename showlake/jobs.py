@@ -92,7 +92,7 @@ def _kept(spark, landing):
 
 def refined_fact(spark: SparkSession, landing: str) -> DataFrame:
     """The refined fact: each series' newest snapshot, typed and stamped with the refine date."""
-    return fact_from_documents(_docs(spark, landing), refine_date(spark, landing))
+    return fact_from_documents(_docs(spark, landing))
 
 
 def _kept_actors(spark, landing) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlake.functions.columns import (
@@ -51,10 +51,14 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_episodes(episodes: DataFrame, refine_date: dt.date | str) -> DataFrame:
-    """Typed fact rows stamped with the refine date; one row per input row, no dedup."""
+def fact_episodes(episodes: DataFrame, refine_date: dt.date | str | Column) -> DataFrame:
+    """Typed fact rows stamped with the refine date; one row per input row, no dedup.
+
+    ``refine_date`` may be a date or a date-valued Column, such as a scalar subquery.
+    """
+    stamp = refine_date.cast("date") if isinstance(refine_date, Column) else F.lit(as_date(refine_date))
     typed = typed_columns(episodes.drop("processing_date", "run_date"))
-    return typed.withColumn("processing_date", F.lit(as_date(refine_date))).select(*FACT_COLUMNS)
+    return typed.withColumn("processing_date", stamp).select(*FACT_COLUMNS)
 
 
 def dim_seasons(fact: DataFrame) -> DataFrame:

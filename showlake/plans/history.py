@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.operators.flatten import (
@@ -118,7 +118,19 @@ def kept_snapshot(docs: Documents) -> tuple[DataFrame, DataFrame]:
     return as_snapshots(episodes), as_snapshots(actors)
 
 
-def fact_from_documents(docs: Documents, refine_date: dt.date | str) -> DataFrame:
-    """The refined fact for ``refine_date`` straight from the documents, without writing zones."""
+def newest_run_date(docs: Documents) -> Column:
+    """The newest run date of the series documents, as a scalar subquery column.
+
+    It stays part of the plan that uses it, so no separate job fetches it first.
+    """
+    return docs.series_rows.agg(F.max("run_date")).scalar()
+
+
+def fact_from_documents(docs: Documents, refine_date: dt.date | str | Column | None = None) -> DataFrame:
+    """The refined fact straight from the documents, without writing zones.
+
+    Without ``refine_date`` the fact is stamped with the documents' newest run date.
+    """
     episodes, _ = kept_snapshot(docs)
-    return fact_episodes(episodes, as_date(refine_date))
+    stamp = newest_run_date(docs) if refine_date is None else refine_date
+    return fact_episodes(episodes, stamp if isinstance(stamp, Column) else as_date(stamp))
