@@ -39,3 +39,15 @@ def test_rating_by_season_skips_episode_documents(spark, small):
 def test_latest_snapshot_is_pushed_before_the_detail_join(spark, small):
     plan = jobs.rating_by_season(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("LeftSemi") >= 2
+
+
+@pytest.mark.parametrize("name", ["rating_by_season", "series_rating_summary", "director_ratings", "catalogue_rating_by_year"])
+def test_groupings_combine_before_the_shuffle(spark, small, name):
+    plan = _plan(getattr(jobs, name)(spark, small))
+    assert "partial_" in plan
+
+
+def test_dense_ids_order_only_range_sizes_globally(spark, small):
+    plan = _plan(jobs.actor_ids(spark, small))
+    assert "row_number() windowspecdefinition(_range" in plan
+    assert "BroadcastExchange" in plan
