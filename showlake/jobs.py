@@ -399,8 +399,13 @@ def _interrupted(spark: SparkSession, work, after_seconds: float) -> None:
     t = InheritableThread(target=target)
     t.start()
     t.join(after_seconds)
-    spark.sparkContext.cancelJobGroup(group)
-    t.join()
+    # The cancelled tasks log their interruption as errors; they are expected here.
+    spark.sparkContext.setLogLevel("FATAL")
+    try:
+        spark.sparkContext.cancelJobGroup(group)
+        t.join()
+    finally:
+        spark.sparkContext.setLogLevel("ERROR")
 
 
 def incremental_star_merge(spark, landing):
