@@ -125,7 +125,7 @@ def backfill(
         counts = {
             r["run_date"]: (r["episodes"], r["actors"])
             for r in extracted.groupBy("run_date")
-            .agg(F.count(F.lit(1)).alias("episodes"), F.sum(F.coalesce(F.size("guest_stars"), F.lit(0))).alias("actors"))
+            .agg(F.count(F.lit(1)).alias("episodes"), F.sum(F.when(F.col("guest_stars").isNotNull(), F.size("guest_stars")).otherwise(0)).alias("actors"))
             .collect()
         }
         write_trusted(as_snapshots(raw_episode_rows(extracted)), trusted_path(lake, "episodes"), cluster_by=CLUSTER_KEY)

@@ -21,3 +21,17 @@ def test_small(spark, small, name):
 def test_odd(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     assert check_against_sql(df, odd, name, ordered=name in ORDERED) is None
+
+
+ANSI_SENSITIVE = ["season_vote_totals", "typed_columns", "votes_rating_relation", "backfill_trusted_history", "dim_dates"]
+
+
+@pytest.mark.parametrize("name", ANSI_SENSITIVE)
+def test_same_results_without_ansi(spark, odd, name):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = getattr(jobs, name)(spark, odd)
+        assert check_against_sql(df, odd, name) is None
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
