@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_RANGE = 200_000
-MAX_RANGES = 4096
+MAX_RANGES = 1024
 SAMPLE_PER_RANGE = 20
 # A boundary only has to be some string in the right place; long names are cut.
 BOUNDARY_CHARS = 128
@@ -23,12 +23,19 @@ SEED = 20240101
 
 
 def _range_index(value: Column, boundaries: list[str]) -> Column:
-    """Number of boundaries at or below ``value``; nulls sort first, into range 0."""
-    if not boundaries:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in boundaries])
-    below = F.aggregate(arr, F.lit(0), lambda acc, b: acc + F.when(b <= value, 1).otherwise(0))
-    return F.when(value.isNull(), F.lit(0)).otherwise(below)
+    """Number of boundaries at or below ``value``; nulls sort first, into range 0.
+
+    Built as a balanced tree of comparisons (a binary search unrolled into nested
+    CASE expressions), so each value costs about log2(len(boundaries)) comparisons.
+    """
+
+    def search(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.lit(boundaries[mid]) <= value, search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return F.when(value.isNull(), F.lit(0)).otherwise(search(0, len(boundaries)))
 
 
 def _boundaries(distinct: DataFrame, column: str, n: int, ranges: int) -> list[str]:
