@@ -279,9 +279,7 @@ def director_rating_trend(fact: DataFrame) -> DataFrame:
     Shows directors whose work is received better or worse over time; undated episodes
     form the null year. Names merge across series as binary strings.
     """
-    credits = director_credits(fact).join(
-        fact.select(*EPISODE_KEY, F.year("air_date").alias("year")), EPISODE_KEY
-    )
+    credits = director_credits(fact).withColumn("year", F.year("air_date"))
     return credits.groupBy("director_name", "year").agg(
         F.count(F.lit(1)).alias("episodes"), exact_mean("vote_average").alias("mean_rating")
     )

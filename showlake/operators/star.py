@@ -134,7 +134,7 @@ def dim_dates(fact: DataFrame) -> DataFrame:
 def director_credits(fact: DataFrame) -> DataFrame:
     """Clean director credits carrying the episode's rating: trimmed, non-empty, once per episode."""
     return fact.select(
-        *EPISODE_KEY, "vote_average", F.explode(clean_name_tokens("directors")).alias("director_name")
+        *EPISODE_KEY, "vote_average", "air_date", F.explode(clean_name_tokens("directors")).alias("director_name")
     )
 
 
