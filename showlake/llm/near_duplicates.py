@@ -166,7 +166,7 @@ def _opened(met: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
     groups = members.groupBy(F.col("group").alias("other")).agg(F.min("n").alias("least"), F.count(F.lit(1)).alias("size"))
     sized = met.join(groups, "other")
     # The union of a single document is the document: the comparison itself is the bound.
-    alone = sized.where("size = 1").select("id", "n", "other")
+    alone = sized.where("size = 1").select("id", "n", "other", F.col("n").alias("overlap"))
     several = sized.where("size > 1")
     wanted = several.select("other").distinct()
     union = members.select("id", F.col("group").alias("other")).join(wanted, "other").join(sets.select("id", "tokens"), "id").select(
@@ -175,9 +175,10 @@ def _opened(met: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
     tokens = several.join(sets.select("id", "tokens"), "id").select("id", "n", "least", "other", F.explode("tokens").alias("token"))
     overlap = tokens.join(union, ["other", "token"]).groupBy("id", "n", "least", "other").agg(F.count(F.lit(1)).alias("overlap"))
     smallest = F.greatest("least", F.ceil(3 * F.col("n") / 4))
-    qualifying = overlap.where(F.col("overlap") >= needed(F.col("n"), smallest)).select("id", "n", "other")
+    qualifying = overlap.where(F.col("overlap") >= needed(F.col("n"), smallest)).select("id", "n", "other", "overlap")
     inside = members.select(F.col("id").alias("b"), F.col("n").alias("n_b"), "most", F.col("group").alias("other"))
-    pairs = alone.union(qualifying).join(inside, "other").where("n_b <= n and 4 * n_b >= 3 * n and most >= n")
+    # The bound also limits how large a linked member can be.
+    pairs = alone.union(qualifying).join(inside, "other").where("n_b <= n and 4 * n_b >= 3 * n and most >= n and 3 * (n + n_b) <= 7 * overlap")
     return pairs.select(F.col("id").alias("a"), "b")
 
 
