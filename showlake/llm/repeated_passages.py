@@ -30,6 +30,8 @@ from showlake.llm.words import MULTIPLIER, binaries, mixed, small_slices, text_b
 
 WINDOW = 13
 PHRASE = 3
+#: Bytes of text whose windows are held in memory together, at some 50 bytes a byte.
+SLICE = 6 << 20
 #: Bytes of a window's hash that are sent.
 SENT = 5
 SEGMENTS = "block bigint, doc_id bigint, first int, count int, hashes binary"
@@ -61,7 +63,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Such a span has no hashes and goes to any block, which passes it on.
     """
-    for batch in small_slices(batches):
+    for batch in small_slices(batches, size=SLICE):
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         texts = batch.column("text")
         windows, blocks, docs, places = [], [], [], []

@@ -64,11 +64,13 @@ def text_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-def small_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of text, or one longer text."""
+def small_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
-        parts = np.cumsum(lengths.to_numpy(zero_copy_only=False)) // SLICE_BYTES
+        parts = np.cumsum(lengths.to_numpy(zero_copy_only=False)) // size
         starts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), batch.num_rows]
         for start, stop in zip(starts, starts[1:]):
             if stop > start:
