@@ -27,6 +27,8 @@ STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Only partitions at work keep a database open in an executor's memory and local disk.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 ARRIVAL = "doc_id bigint, digest binary, length int"
 LEDGER = "digest binary, n bigint, keeper struct<length: int, place: bigint>"
@@ -53,7 +55,8 @@ def keep_ledger(arrivals: str, ledger: str, checkpoint: str, session, batch_byte
     nothing: of a digest's entries, the one with the highest count holds.
     """
     new = session.newSession()  # these settings are for this stream only
-    for key, value in STATE.items():
+    parallel = {"spark.sql.shuffle.partitions": session.conf.get("spark.sql.shuffle.partitions")}
+    for key, value in (STATE | parallel).items():
         new.conf.set(key, value)
     stream = new.readStream.schema(ARRIVAL).option("maxBytesPerTrigger", batch_bytes).parquet(arrivals)
     entries = stream.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), _best().alias("keeper"))
