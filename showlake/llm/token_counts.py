@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.llm.token_files import library_encoder
+from showlake.llm.token_files import ENCODED_BYTES, library_encoder
 from showlake.llm.words import small_slices
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -45,8 +45,8 @@ def deltas(changes: DataFrame, definition: str, version: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = library_encoder(definition)
-        for batch in small_slices(batches):
-            counts = pa.array([len(encode(t)) // 4 for t in batch.column("text").to_pylist()], pa.int64())
+        for batch in small_slices(batches, size=ENCODED_BYTES):
+            counts = pa.array([len(ids) for ids in encode(batch.column("text").to_pylist())], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], counts], ["source", "lang", "sign", "tokens"])
 
     counted = changes.select("source", "lang", "sign", "text").mapInArrow(run, "source string, lang string, sign int, tokens bigint")

@@ -13,15 +13,17 @@ zeros, low byte first. Frequent ids therefore take one byte, and a reader finds
 lengths by looking up whole control bytes in a table of 256 rows.
 
 Nulls count as empty text, which has the end id alone. Documents with the same doc_id
-all stay, next to each other, ordered by their text. An empty table gives empty files.
+all stay, next to each other, ordered by their ids. An empty table gives empty files.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from showlake.llm.words import Remembered, binaries, small_slices, text_bytes
+from showlake.llm.staging import stored
+from showlake.llm.words import REMEMBERED_WORDS, binaries, small_slices, text_bytes
 
 #: Bytes of the four ids that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 PLACES = np.arange(4, dtype=np.uint8)
 
+#: Bytes of text that are cut into words at a time.
+ENCODED_BYTES = 4 << 20
+
 DOCUMENTS = "shard int, doc_id bigint, first_token bigint, n_tokens bigint, control binary, data binary"
 
 
@@ -59,64 +65,90 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 @lru_cache(2)
-def library_encoder(definition: str):
-    """Text to ids (little-endian unsigned 32-bit) with the tokenizers library.
+def library_encoder(definition: str) -> Callable[[list[str | None]], list[np.ndarray]]:
+    """Texts to arrays of ids with the tokenizers library.
 
     Where white space only separates words, each distinct run of other characters is
-    encoded once and remembered.
+    encoded once and remembered, up to a bounded number of them.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     library = Tokenizer.from_str(definition)
     library.no_truncation()
     library.no_padding()
+    kind = np.dtype("<u2" if library.get_vocab_size() <= 1 << 16 else "<u4")
+
+    def ids(chunks: list[bytes]) -> list[bytes]:
+        texts = [chunk.decode("utf-8") for chunk in chunks]
+        return [np.array(e.ids, kind).tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def whole(texts: list[str | None]) -> list[np.ndarray]:
+        return [np.frombuffer(i, kind) for i in ids([text_bytes(t) for t in texts])]
+
+    known: dict[bytes, bytes] = {}
+
+    def by_chunk(texts: list[str | None]) -> list[np.ndarray]:
+        cut = [text_bytes(t).split() for t in texts]
+        found = set(chain.from_iterable(cut))
+        if len(known) + len(found) > REMEMBERED_WORDS:
+            known.clear()
+        new = list(found - known.keys())
+        known.update(zip(new, ids(new)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), kind) for words in cut]
 
-    def ids(chunk: bytes) -> bytes:
-        return np.array(library.encode(chunk.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
+    plain = not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in json.loads(definition)["added_tokens"])
+    both, one, other, spaced = ids([b"a b", b"a", b"b", b" a\n"])
+    return by_chunk if plain and both == one + other and spaced == one else whole
+
+
+def encode(documents: DataFrame, definition: str, end_id: int | None) -> DataFrame:
+    """(doc_id, ids): each document's ids and the end id, in two bytes each if the vocabulary allows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = library_encoder(definition)
+        for batch in small_slices(batches, size=ENCODED_BYTES):
+            ids = encoder(batch.column("text").to_pylist())
+            end = np.array([] if end_id is None else [end_id], ids[0].dtype)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), binaries([np.r_[i, end].tobytes() for i in ids])], ["doc_id", "ids"])
 
-    spec = json.loads(definition)
-    plain = not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"])
-    if plain and ids(b"a b") == ids(b"a") + ids(b"b") and ids(b" a\n") == ids(b"a"):
-        chunks = Remembered(ids)
-        return lambda text: b"".join(map(chunks.__getitem__, text_bytes(text).split()))
-    return lambda text: ids(text_bytes(text))
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
 
-def count_ids(documents: DataFrame, definition: str, end_id: int | None, text: str = "text") -> DataFrame:
-    """How often each id occurs in all documents, end ids included: (token_id, n)."""
+def count_ids(encoded: DataFrame, kind: np.dtype) -> DataFrame:
+    """How often each id occurs in all documents: (token_id, n)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, counts = library_encoder(definition), np.zeros(0, np.int64)
-        for batch in small_slices(batches, text):
-            ids = np.frombuffer(b"".join(map(encode, batch.column(0).to_pylist())), "<u4")
-            new = np.bincount(ids, minlength=max(len(counts), (end_id or 0) + 1))
-            if end_id is not None:
-                new[end_id] += batch.num_rows
+        counts = np.zeros(0, np.int64)
+        for batch in small_slices(batches, "ids"):
+            new = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(counts))
             new[: len(counts)] += counts
             counts = new
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(counts[found])], ["token_id", "n"])
 
-    return documents.select(text).mapInArrow(run, "token_id bigint, n bigint").groupBy("token_id").agg(F.sum("n").alias("n"))
+    return encoded.select("ids").mapInArrow(run, "token_id bigint, n bigint").groupBy("token_id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(documents: DataFrame, path: str, definition: str, end_id: int | None = None) -> None:
-    """Encode all documents (doc_id, text) and write them under ``path``.
+    """Encode all documents (doc_id, text) and write them under ``path``, a new folder.
 
-    ``definition`` is a tokenizer's JSON text; ``end_id`` closes each document. The ids'
+    ``definition`` is a tokenizer's JSON text; ``end_id`` closes each document. Texts are
+    encoded once; their ids are kept in the scratch folder while they are counted. The
     counts, at most one row for each entry of the vocabulary, come to Spark's driver.
     """
     spark = documents.sparkSession
-    counts = count_ids(documents, definition, end_id).collect()
+    kind = library_encoder(definition)([""])[0].dtype
+    encoded = stored(encode(documents, definition, end_id), "token-ids")
+    counts = count_ids(encoded, kind).collect()
     by_rank = [r["token_id"] for r in sorted(counts, key=lambda r: (-r["n"], r["token_id"]))]
     rank_rows = spark.createDataFrame(list(enumerate(by_rank)), "rank int, token_id bigint")
-    rank_rows.coalesce(1).write.mode("overwrite").parquet(f"{path}/ranks")
+    rank_rows.coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, before = library_encoder(definition), TaskContext.get().partitionId(), 0
-        for batch in small_slices(batches):
-            ids = [np.frombuffer(encode(t) + end, "<u4") for t in batch.column("text").to_pylist()]
+        shard, before = TaskContext.get().partitionId(), 0
+        for batch in small_slices(batches, "ids"):
+            ids = [np.frombuffer(i, kind) for i in batch.column("ids").to_pylist()]
             lengths = np.array([len(i) for i in ids])
             packed = [pack(rank_of[i]) for i in ids]
             yield pa.RecordBatch.from_arrays(
@@ -132,8 +164,8 @@ def write_token_files(documents: DataFrame, path: str, definition: str, end_id:
             )
             before += int(lengths.sum())
 
-    ordered = documents.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id")
-    ordered.sortWithinPartitions("doc_id", "text").mapInArrow(run, DOCUMENTS).write.mode("overwrite").parquet(f"{path}/documents")
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered.mapInArrow(run, DOCUMENTS).write.parquet(f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
