@@ -86,10 +86,19 @@ def library_encoder(definition: str) -> Callable[[list[str | None]], list[np.nda
 
     known: dict[bytes, bytes] = {}
 
+    added = [t["content"].encode() for t in json.loads(definition)["added_tokens"]]
+    capitals = bytes(range(65, 91))
+    ignores_case = ids([capitals]) == ids([capitals.lower()])
+
+    def folded(text: bytes) -> bytes:
+        """The text in lower case, if that encodes alike."""
+        lower = text.lower()
+        return text if any(a in lower for a in added) else lower
+
     def by_chunk(texts: list[str | None]) -> list[np.ndarray]:
-        cut = [text_bytes(t).split() for t in texts]
+        cut = [(folded(text_bytes(t)) if ignores_case else text_bytes(t)).split() for t in texts]
         found = set(chain.from_iterable(cut))
-        if len(known) + len(found) > REMEMBERED_WORDS:
+        if len(known) + len(found) > 2 * REMEMBERED_WORDS:
             known.clear()
         new = list(found - known.keys())
         known.update(zip(new, ids(new)))
