@@ -14,7 +14,7 @@ NAME_SEPARATOR = ", "
 TOKEN_SEPARATOR = ","
 # Ratings carry at most three decimals; six keep every value exact.
 EXACT_RATING = "decimal(18,6)"
-STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -54,6 +54,7 @@ from showlake.schemas import DOCUMENT_KEYS, DIMENSION_NAMES, PARTITION_COLUMN
 from showlake.session import new_work_dir
 from showlake.sources import raw as raw_source
 from showlake.sources.documents import load_documents
+from showlake.sources.refined import read_fact
 from showlake.sources.refined import write_fact as _write_fact
 from showlake.sources.trusted import read_trusted as _read_trusted, write_trusted_day
 from showlake.sources.views import register_views as _register_views
@@ -328,7 +329,7 @@ def write_fact(spark, landing):
     path = f"{lake}/fact_episodes"
     _write_fact(star.fact_episodes(episodes, r1), path)
     _write_fact(star.fact_episodes(episodes, r1 + dt.timedelta(days=1)), path)
-    return spark.read.parquet(path).select(*star.FACT_COLUMNS)
+    return read_fact(spark, path).select(*star.FACT_COLUMNS)
 
 
 def write_dimensions(spark, landing):
@@ -667,12 +668,12 @@ def guest_star_rating_lift(spark, landing):
 
 def actor_episode_counts(spark, landing):
     """Guest actors by episodes, series and distinct characters."""
-    return analytics.actor_episode_counts(_dim_cast(spark, landing))
+    return analytics.actor_episode_counts(star.cast_credits(_kept_actors(spark, landing)))
 
 
 def approx_distinct_guests_by_series(spark, landing):
     """Estimated number of distinct guest actors per series."""
-    return analytics.approx_distinct_guests_by_series(_dim_cast(spark, landing))
+    return analytics.approx_distinct_guests_by_series(star.cast_credits(_kept_actors(spark, landing)))
 
 
 # Monitoring -----------------------------------------------------------------------

@@ -149,8 +149,8 @@ def season_drilldown(fact: DataFrame, series_id: int, season: int) -> DataFrame:
 def votes_rating_relation(fact: DataFrame, per_season: bool = False) -> DataFrame:
     """Count, Pearson r, slope and intercept of rating on votes per series (or season).
 
-    Built from population moments with ``try_divide``, so a constant variable or a
-    single point gives null rather than a division error.
+    A single point or a constant variable gives null. Constancy is told from minimum and
+    maximum, since the variance of equal values can come out slightly above zero.
     """
     keys = SEASON_KEY if per_season else ["series_id"]
     both = F.col("vote_count").isNotNull() & F.col("vote_average").isNotNull()
@@ -163,6 +163,8 @@ def votes_rating_relation(fact: DataFrame, per_season: bool = False) -> DataFram
         F.var_pop(y).alias("_vy"),
         F.avg(x).alias("_mx"),
         F.avg(y).alias("_my"),
+        (F.min(x) < F.max(x)).alias("_x_varies"),
+        (F.min(y) < F.max(y)).alias("_y_varies"),
     )
     enough = F.col("n") >= 2
     r = F.try_divide(F.col("_cxy"), F.sqrt(F.col("_vx")) * F.sqrt(F.col("_vy")))
@@ -170,9 +172,9 @@ def votes_rating_relation(fact: DataFrame, per_season: bool = False) -> DataFram
     return stats.select(
         *keys,
         "n",
-        F.when(enough & (F.col("_vx") > 0) & (F.col("_vy") > 0), r).alias("r"),
-        F.when(enough & (F.col("_vx") > 0), slope).alias("slope"),
-        F.when(enough & (F.col("_vx") > 0), F.col("_my") - slope * F.col("_mx")).alias("intercept"),
+        F.when(enough & F.col("_x_varies") & F.col("_y_varies"), r).alias("r"),
+        F.when(enough & F.col("_x_varies"), slope).alias("slope"),
+        F.when(enough & F.col("_x_varies"), F.col("_my") - slope * F.col("_mx")).alias("intercept"),
     )
 
 

@@ -1,87 +1,40 @@
 """Dense, gapless ids in value order, computed without a single-partition sort.
 
-``dense_rank().over(Window.orderBy(c))`` moves every row through one task. Here the
-distinct values are checkpointed once, cut into contiguous value ranges by boundaries
-drawn from a bounded sample, numbered inside each range in parallel, and shifted by
-the sizes of all earlier ranges. Only the table of range sizes, one row per range, is
-ordered globally. The ids do not depend on where the boundaries fall.
+``dense_rank().over(Window.orderBy(c))`` moves every row through one task. Here Spark
+range-partitions and sorts the distinct values, numbers them inside each partition and
+shifts each partition by the sizes of the ones before it. Only the table of partition
+sizes is ordered globally. The ids do not depend on where the partitions are cut.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 200_000
-MAX_RANGES = 1024
-SAMPLE_PER_RANGE = 20
-# A boundary only has to be some string in the right place; long names are cut.
-BOUNDARY_CHARS = 128
-SEED = 20240101
-
-
-def _range_index(value: Column, boundaries: list[str]) -> Column:
-    """Number of boundaries at or below ``value``; nulls sort first, into range 0.
-
-    Built as a balanced tree of comparisons (a binary search unrolled into nested
-    CASE expressions), so each value costs about log2(len(boundaries)) comparisons.
-    """
-
-    def search(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(F.lit(boundaries[mid]) <= value, search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return F.when(value.isNull(), F.lit(0)).otherwise(search(0, len(boundaries)))
-
-
-def _boundaries(distinct: DataFrame, column: str, n: int, ranges: int) -> list[str]:
-    want = ranges * SAMPLE_PER_RANGE
-    fraction = min(1.0, want / max(n, 1))
-    sample = (
-        distinct.where(F.col(column).isNotNull())
-        .sample(withReplacement=False, fraction=fraction, seed=SEED)
-        .select(F.substring(column, 1, BOUNDARY_CHARS).alias("b"))
-        .limit(want * 2)
-        .collect()
-    )
-    values = sorted({r["b"] for r in sample}, key=lambda s: s.encode("utf-8"))
-    if len(values) < 2:
-        return []
-    step = len(values) / ranges
-    picked = [values[min(len(values) - 1, int(round(i * step)))] for i in range(1, ranges)]
-    return sorted(set(picked), key=lambda s: s.encode("utf-8"))
+# monotonically_increasing_id() keeps the partition above these bits, the row below.
+ROW_BITS = 33
 
 
 def dense_ids(values: DataFrame, column: str, id_column: str, ranges: int | None = None) -> DataFrame:
     """One row per distinct ``column`` value (null included) with a 1-based dense id.
 
     Ids follow ascending binary string order with null first. ``ranges`` overrides the
-    number of value ranges numbered in parallel.
+    number of partitions, which is the session's shuffle width otherwise.
     """
-    spark = values.sparkSession
-    distinct = values.select(column).distinct().checkpoint(eager=True)
-    n = distinct.count()
-    if ranges is None:
-        ranges = max(math.ceil(n / ROWS_PER_RANGE), spark.sparkContext.defaultParallelism)
-    ranges = max(1, min(ranges, MAX_RANGES, max(n, 1)))
-    bounds = _boundaries(distinct, column, n, ranges) if ranges > 1 else []
-
-    with_range = distinct.withColumn("_range", _range_index(F.col(column), bounds))
-    sizes = with_range.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    # At most MAX_RANGES rows: the only globally ordered step, and safe to broadcast.
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+    first = F.col(column).asc_nulls_first()
+    distinct = values.select(column).distinct()
+    parts = distinct.repartitionByRange(ranges, first) if ranges else distinct.repartitionByRange(first)
+    # Checkpointed, so that every later step sees the same partitions.
+    placed = parts.sortWithinPartitions(first).withColumn("_place", F.monotonically_increasing_id()).checkpoint(eager=True)
+    numbered = placed.select(
+        column,
+        F.shiftright("_place", ROW_BITS).alias("_range"),
+        F.col("_place").bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias("_row"),
     )
-    local = Window.partitionBy("_range").orderBy(F.col(column).asc_nulls_first())
-    ranked = with_range.withColumn("_rn", F.row_number().over(local))
-    return ranked.join(F.broadcast(offsets), "_range").select(
-        column, (F.col("_offset") + F.col("_rn")).cast("int").alias(id_column)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition: the only globally ordered step, and safe to broadcast.
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    return numbered.join(F.broadcast(offsets), "_range").select(
+        column, (F.col("_offset") + F.col("_row") + 1).cast("int").alias(id_column)
     )

@@ -77,19 +77,24 @@ def actor_ids(actors: DataFrame) -> DataFrame:
     return dense_ids(actors, "actor", "actor_id")
 
 
-def dim_cast(actors: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """Distinct guest credits, each with its catalogue-wide actor id.
-
-    Credits of a null actor take the null row's id (always 1, since nulls rank first)
-    without joining, so null names never pile onto one join key.
-    """
-    credits = actors.select(
+def cast_credits(actors: DataFrame) -> DataFrame:
+    """Distinct guest credits."""
+    return actors.select(
         "series_id",
         to_int_or_null("season").alias("season"),
         to_int_or_null("episode_number").alias("episode_number"),
         "actor",
         "character",
     ).distinct()
+
+
+def dim_cast(actors: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Distinct guest credits, each with its catalogue-wide actor id.
+
+    Credits of a null actor take the null row's id (always 1, since nulls rank first)
+    without joining, so null names never pile onto one join key.
+    """
+    credits = cast_credits(actors)
     if ids is None:
         ids = actor_ids(actors)
     named = ids.where(F.col("actor").isNotNull())

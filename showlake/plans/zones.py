@@ -26,7 +26,7 @@ from showlake.operators.star import build_dimensions, fact_episodes, typed_colum
 from showlake.plans.history import Documents, as_snapshots
 from showlake.schemas import PARTITION_COLUMN, RAW_SCHEMAS
 from showlake.sources.raw import raw_day_path, read_raw_json, write_raw_json
-from showlake.sources.refined import read_star, table_path, write_dimensions, write_star
+from showlake.sources.refined import read_fact, read_star, table_path, write_dimensions, write_star
 from showlake.sources.trusted import partition_path, read_trusted, write_trusted, write_trusted_day
 
 RAW_TABLES = ("episodes", "actors")
@@ -228,7 +228,7 @@ def merge_snapshots(spark: SparkSession, lake: str, run_dates: list) -> dict[str
         touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("merged_date").parquet(log_path)
     )
-    log = spark.read.parquet(log_path)
+    log = spark.read.schema("series_id bigint, merged_date date").parquet(log_path)
     current = log.groupBy("series_id").agg(F.max("merged_date").alias(PARTITION_COLUMN))
     buckets = sorted(
         r["b"] for r in touched.select(_bucket("series_id").alias("b")).distinct().collect()
@@ -254,4 +254,4 @@ def merge_snapshots(spark: SparkSession, lake: str, run_dates: list) -> dict[str
 
 
 def merged_fact(spark: SparkSession, lake: str) -> DataFrame:
-    return spark.read.parquet(table_path(merged_root(lake), "fact_episodes")).select(*FACT_COLUMNS)
+    return read_fact(spark, table_path(merged_root(lake), "fact_episodes")).select(*FACT_COLUMNS)

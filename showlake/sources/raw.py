@@ -35,8 +35,13 @@ def write_raw_json(df: DataFrame, root: str, table: str, run_date: dt.date | str
     return path
 
 
-def read_raw_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read raw JSON, either JSON Lines or one JSON array per line.
+def read_raw_json(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, arrays: bool = False
+) -> DataFrame:
+    """Read raw JSON: JSON Lines, or one JSON array per line.
+
+    ``arrays`` reads files that hold one JSON array over any number of lines. Such files
+    cannot be split between tasks.
 
     With a schema (a ``StructType`` or a raw table name) columns get the declared types
     and malformed records fail the read; without one the schema is inferred.
@@ -46,4 +51,4 @@ def read_raw_json(spark: SparkSession, path: str, schema: StructType | str | Non
         schema = RAW_SCHEMAS[schema]
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST")
-    return reader.json(path)
+    return reader.option("multiLine", arrays).json(path)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showlake.schemas import DIMENSION_NAMES, PARTITION_COLUMN, STAR_NAMES
+from showlake.schemas import DIMENSION_NAMES, FACT_EPISODES, PARTITION_COLUMN
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,6 +25,11 @@ def write_fact(df: DataFrame, path: str) -> str:
     return path
 
 
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The fact table; with its declared schema, as a fact without rows has no files."""
+    return spark.read.schema(FACT_EPISODES).parquet(path)
+
+
 def write_dimensions(dims: dict[str, DataFrame], root: str) -> dict[str, str]:
     paths = {}
     for name in DIMENSION_NAMES:
@@ -41,4 +46,5 @@ def write_star(star: dict[str, DataFrame], root: str) -> dict[str, str]:
 
 
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(table_path(root, name)) for name in STAR_NAMES}
+    star = {"fact_episodes": read_fact(spark, table_path(root, "fact_episodes"))}
+    return star | {name: spark.read.parquet(table_path(root, name)) for name in DIMENSION_NAMES}

@@ -12,9 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from showlake.operators.snapshots import as_date
-from showlake.schemas import PARTITION_COLUMN
+from showlake.schemas import DATE, PARTITION_COLUMN, RAW_SCHEMAS
 
 
 def partition_path(path: str, processing_date: dt.date | str) -> str:
@@ -60,8 +61,15 @@ def write_trusted(
 def read_trusted(
     spark: SparkSession, path: str, processing_date: dt.date | str | None = None
 ) -> DataFrame:
-    """All snapshots, or one date; the date filter prunes partitions before any file is opened."""
-    df = spark.read.option("basePath", path).parquet(path)
+    """All snapshots, or one date; the date filter prunes partitions before any file is opened.
+
+    Tables named after a raw table have its declared schema, also when no date has rows.
+    """
+    reader = spark.read.option("basePath", path)
+    declared = RAW_SCHEMAS.get(path.rstrip("/").rsplit("/", 1)[-1])
+    if declared is not None:
+        reader = reader.schema(StructType([*declared.fields, StructField(PARTITION_COLUMN, DATE)]))
+    df = reader.parquet(path)
     if processing_date is not None:
         df = df.where(F.col(PARTITION_COLUMN) == F.lit(as_date(processing_date)))
     return df

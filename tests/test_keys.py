@@ -35,5 +35,5 @@ def test_many_values_use_many_ranges(spark):
     got = {r.name: r.id for r in ids.collect()}
     assert got == {f"n{i:05d}": i + 1 for i in range(5000)}
     plan = ids._jdf.queryExecution().executedPlan().toString()
-    # Names are numbered per range; only the per-range sizes are ordered globally.
-    assert "row_number() windowspecdefinition(_range" in plan
+    # Only the sizes of the partitions are ordered globally.
+    assert plan.count("windowspecdefinition(") == plan.count("sum(_size") > 0

@@ -49,5 +49,5 @@ def test_groupings_combine_before_the_shuffle(spark, small, name):
 
 def test_dense_ids_order_only_range_sizes_globally(spark, small):
     plan = _plan(jobs.actor_ids(spark, small))
-    assert "row_number() windowspecdefinition(_range" in plan
+    assert "row_number()" not in plan and "windowspecdefinition(_range" in plan
     assert "BroadcastExchange" in plan
