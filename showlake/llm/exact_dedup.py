@@ -9,7 +9,7 @@ more than once the whole contents are compared, so two texts that share a digest
 accident both stay.
 
 A null text counts as empty; all texts without other characters than white space are
-equal. Rows that repeat a doc_id are the same document and stay or go together.
+equal. Rows that repeat a doc_id are the same document and stay or go together, and so do rows without one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showlake.llm.staging import PIECE, spread_join, stored
+from showlake.llm.staging import PIECE, spread_join, stored, with_ids
 from showlake.session import new_work_dir
 
 STATE = {
@@ -95,7 +95,7 @@ def groups_of_copies(
             "doc_id", "digest", "group_size", F.bitwise_not("keeper.place").alias("keep_id")
         )
         assigned = assigned.drop("length").join(accidents, "digest", "left_anti").unionByName(again)
-    return assigned.select("doc_id", "digest", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"))
+    return assigned.select("doc_id", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
 
 
 def seen_any(spark, work: str) -> bool:
@@ -105,4 +105,4 @@ def seen_any(spark, work: str) -> bool:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns."""
-    return documents.join(groups_of_copies(documents).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    return with_ids(documents, groups_of_copies(documents).where("kept"))

@@ -118,7 +118,8 @@ def plan(documents: DataFrame, repeats: int = MOST_REPEATS) -> DataFrame:
 
 def mix(documents: DataFrame, repeats: int = MOST_REPEATS) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, rounded to whole ones."""
-    copies = plan(documents, repeats).select("doc_id", F.expr("cast(round(taken / size) as int)").alias("_copies")).where("_copies > 0")
-    copies = copies.groupBy("doc_id").agg(F.max("_copies").alias("_copies"))
-    repeated = documents.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    copies = plan(documents, repeats).select("doc_id", F.expr("cast(round(try_divide(taken, size)) as int)").alias("_copies")).where("_copies > 0")
+    copies = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.max("_copies").alias("_copies"))
+    worded = documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))  # others may share an id with these
+    repeated = worded.join(copies, documents["doc_id"].eqNullSafe(copies["_id"])).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*[documents[c] for c in documents.columns])

@@ -19,7 +19,8 @@ bound reaches what a link needs are opened.
 
 A text with fewer than five words has its whole sequence as its only shingle. Null texts
 and texts without words have no shingles and no links. Shingles are compared as 64-bit
-hashes. Rows that repeat a doc_id are one document if their texts are equal.
+hashes. Rows that repeat a doc_id are one document if their texts are equal. Rows without
+a doc_id are grouped with equal sets only.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showlake.llm.components import components
-from showlake.llm.staging import stored
+from showlake.llm.staging import spread_join, stored, with_ids
 from showlake.llm.words import binaries, small_slices, text_bytes, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -186,13 +187,13 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     """For every document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
     every, found = links(documents)
     joined = components(found)
-    firsts = every.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    known = firsts.join(joined, F.col("first") == F.col("node"), "left").select("set_key", F.coalesce("component", "first").alias("component_id"))
-    linked = every.where("n_shingles > 0").join(known, "set_key").select("doc_id", "n_shingles", "component_id")
+    firsts = every.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    known = firsts.join(joined, F.col("first") == F.col("node"), "left").select("set_key", "copies", F.coalesce("component", "first").alias("component_id"))
+    # One text may make up much of the corpus, so its copies go to several tasks.
+    linked = spread_join(every.where("n_shingles > 0"), known, "set_key", "copies", "doc_id").select("doc_id", "n_shingles", "component_id")
     return linked.union(every.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def keep_one(documents: DataFrame) -> DataFrame:
     """One document of each group, with all its columns."""
-    first = similar_groups(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi")
+    return with_ids(documents, similar_groups(documents).where("doc_id <=> component_id"))

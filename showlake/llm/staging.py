@@ -18,6 +18,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_ids(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose doc_id, which may be null, occurs in ``wanted``."""
+    ids = wanted.select(F.col("doc_id").alias("_wanted")).distinct()
+    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["_wanted"]), "left_semi")
+
+
 def spread_join(rows: DataFrame, groups: DataFrame, key: str, size: str, row_id: str, piece: int = PIECE) -> DataFrame:
     """Inner join of rows with their groups, large groups dealt out to several tasks.
 

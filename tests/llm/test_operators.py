@@ -82,6 +82,14 @@ def test_texts_with_one_digest_by_accident_stay_apart(docs, texts):
     assert _by_id(weak, "keep_id", "group_size", "kept") == {i: r[:3] for i, r in brute.exact_copies(texts).items()}
 
 
+def test_documents_without_id_are_not_lost(spark):
+    rows = [(None, "a lone text of six words"), (None, ""), (1, "twice the same words in here"), (2, "twice the same words in here")]
+    some = spark.createDataFrame([(*r, None, "s") for r in rows], "doc_id long, text string, lang string, source string")
+    for kept in (exact_dedup.drop_copies(some), near_duplicates.keep_one(some)):
+        assert sorted(r.text for r in kept.collect()) == sorted(t for _, t in rows[:3])
+    assert {r.text for r in mixing.mix(some).collect()} == {t for _, t in rows if t}
+
+
 def test_repeated_passages(docs, texts):
     found = repeated_passages.remove_repeated(docs)
     assert _by_id(found, "n_words", "n_removed", F.sha2("kept_text", 256)) == brute.without_repeats(texts)
