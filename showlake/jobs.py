@@ -19,7 +19,6 @@ repeatable run over whatever the landing folder holds:
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,13 +48,14 @@ from showlake.plans.history import (
     fact_from_documents,
     kept_documents,
     kept_snapshot,
+    series_dimension,
 )
 from showlake.schemas import DOCUMENT_KEYS, DIMENSION_NAMES, PARTITION_COLUMN
 from showlake.session import new_work_dir
 from showlake.sources import raw as raw_source
 from showlake.sources.documents import load_documents
 from showlake.sources.refined import read_fact
-from showlake.sources.refined import write_fact as _write_fact
+from showlake.sources.refined import write_dimensions as write_dimensions_to, write_fact as _write_fact
 from showlake.sources.trusted import read_trusted as _read_trusted, write_trusted_day
 from showlake.sources.views import register_views as _register_views
 
@@ -116,6 +116,11 @@ def _kept_materialized(spark, landing):
     return as_snapshots(_episode_rows_of(extracted)), as_snapshots(_actor_rows_of(extracted))
 
 
+def _fact_and_actors(spark, landing) -> tuple[DataFrame, DataFrame]:
+    episodes, actors = _kept_materialized(spark, landing)
+    return star.fact_episodes(episodes, refine_date(spark, landing)), actors
+
+
 def _star(spark, landing) -> dict[str, DataFrame]:
     episodes, actors = _kept_materialized(spark, landing)
     return zones.build_star(episodes, actors, refine_date(spark, landing))
@@ -275,7 +280,7 @@ def write_trusted(spark, landing):
     actors = as_snapshots(actors)
     path = zones.trusted_path(lake, "actors")
     zones.write_trusted(actors, path)
-    newest = actors.agg(F.max(PARTITION_COLUMN)).first()[0]
+    newest = _read_trusted(spark, path).agg(F.max(PARTITION_COLUMN)).first()[0]
     if newest is not None:
         write_trusted_day(actors.where(F.col(PARTITION_COLUMN) == F.lit(newest)), path, newest)
     return _read_trusted(spark, path)
@@ -334,13 +339,11 @@ def write_fact(spark, landing):
 
 def write_dimensions(spark, landing):
     """The five dimensions written twice; row counts read back per table."""
-    from showlake.sources.refined import write_dimensions as _write_dims
-
     lake = new_work_dir(spark, "write-dims")
     built = _star(spark, landing)
     dims = {k: built[k] for k in DIMENSION_NAMES}
-    _write_dims(dims, lake)
-    paths = _write_dims(dims, lake)
+    write_dimensions_to(dims, lake)
+    paths = write_dimensions_to(dims, lake)
     counts = [
         spark.read.parquet(paths[name]).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         .groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
@@ -372,8 +375,11 @@ def rerun_after_interruption(spark, landing):
     dates = zones.document_run_dates(spark, landing)
     half = len(dates) // 2
     zones.backfill(spark, landing, lake, dates[:half])
-    _interrupted(spark, lambda: zones.backfill(spark, landing, lake, dates[half:]), after_seconds=1.0)
     if dates:
+        # One run stops after the trusted episodes, before their actors ...
+        episodes, _ = extraction_history(_docs(spark, landing).where(F.col("run_date").isin(dates[half:])))
+        zones.write_trusted(as_snapshots(episodes), zones.trusted_path(lake, "episodes"))
+        # ... and another after the raw folders.
         zones.run_raw(spark, landing, lake, dates[-1])
     zones.backfill(spark, landing, lake)
     if dates:
@@ -383,32 +389,6 @@ def rerun_after_interruption(spark, landing):
     return _read_trusted(spark, zones.trusted_path(lake, "episodes"))
 
 
-def _interrupted(spark: SparkSession, work, after_seconds: float) -> None:
-    """Run ``work`` and cancel its Spark jobs part-way, as a stopped run would be."""
-    from pyspark import InheritableThread
-
-    group = f"interrupt-{time.time_ns()}"
-    errors: list[BaseException] = []
-
-    def target():
-        spark.sparkContext.setJobGroup(group, "interrupted run", interruptOnCancel=True)
-        try:
-            work()
-        except Exception as exc:  # the cancelled job surfaces as an error here
-            errors.append(exc)
-
-    t = InheritableThread(target=target)
-    t.start()
-    t.join(after_seconds)
-    # The cancelled tasks log their interruption as errors; they are expected here.
-    spark.sparkContext.setLogLevel("FATAL")
-    try:
-        spark.sparkContext.cancelJobGroup(group)
-        t.join()
-    finally:
-        spark.sparkContext.setLogLevel("ERROR")
-
-
 def incremental_star_merge(spark, landing):
     """Merge every trusted snapshot into the fact in date batches, then repeat old dates."""
     lake = _history_lake(spark, landing)
@@ -437,6 +417,13 @@ def dim_seasons(spark, landing):
     return star.dim_seasons(refined_fact(spark, landing))
 
 
+def dim_series(spark, landing):
+    """Series dimension: name, status and original language, written beside the star's tables."""
+    series = series_dimension(_docs(spark, landing))
+    path = write_dimensions_to({"dim_series": series}, new_work_dir(spark, "dim-series"))["dim_series"]
+    return spark.read.schema(series.schema).parquet(path)
+
+
 def dim_episodes(spark, landing):
     """Episode dimension of the kept snapshot: episode key, title and air date."""
     return star.dim_episodes(refined_fact(spark, landing))
@@ -503,8 +490,8 @@ def join_episodes(spark, landing):
 
 def join_cast(spark, landing):
     """Kept episodes fanned out to their guest credits; no guests, one row of nulls."""
-    built = _star(spark, landing)
-    return star.join_cast(built["fact_episodes"], built["dim_cast"]).select(
+    fact, actors = _fact_and_actors(spark, landing)
+    return star.join_cast(fact, star.dim_cast(actors)).select(
         "series_id", "season_id", "episode_number", "actor_id", "actor", "character")
 
 
@@ -640,6 +627,16 @@ def top_voted_season(spark, landing):
     return analytics.top_voted_season(refined_fact(spark, landing))
 
 
+def season_vote_concentration(spark, landing):
+    """Per series: the most-voted season's share of the votes and their Gini coefficient."""
+    return analytics.season_vote_concentration(refined_fact(spark, landing))
+
+
+def series_status_ratings(spark, landing):
+    """Mean episode rating by series status and original language."""
+    return analytics.series_status_ratings(refined_fact(spark, landing), series_dimension(_docs(spark, landing)))
+
+
 def series_rating_summary(spark, landing):
     """Catalogue overview per series: seasons, episodes, rating, votes, air-date span."""
     return analytics.series_rating_summary(refined_fact(spark, landing))
@@ -662,8 +659,8 @@ def director_rating_trend(spark, landing):
 
 def guest_star_rating_lift(spark, landing):
     """Guest actors' episodes rated against their series' average."""
-    built = _star(spark, landing)
-    return analytics.guest_star_rating_lift(built["fact_episodes"], built["dim_cast"])
+    fact, actors = _fact_and_actors(spark, landing)
+    return analytics.guest_star_rating_lift(fact, star.cast_credits(actors))
 
 
 def actor_episode_counts(spark, landing):

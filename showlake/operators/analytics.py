@@ -205,6 +205,32 @@ def top_voted_season(fact: DataFrame) -> DataFrame:
     )
 
 
+def season_vote_concentration(fact: DataFrame) -> DataFrame:
+    """How unevenly a series' votes fall on its seasons: the top season's share and the Gini coefficient.
+
+    With totals in ascending order, the i-th of n counts 2i - n - 1 times in the sum of
+    all differences. Seasons without any vote count are left out.
+    """
+    ascending = Window.partitionBy("series_id", F.col("total_votes").isNull()).orderBy("total_votes")
+    placed = season_summary(fact).withColumn("place", F.when(F.col("total_votes").isNotNull(), F.row_number().over(ascending)))
+    votes, n = F.sum("total_votes"), F.count("total_votes")
+    apart = 2 * F.sum(F.col("place") * F.col("total_votes")) - (n + 1) * votes
+    return placed.groupBy("series_id").agg(
+        n.alias("seasons"),
+        F.try_divide(F.max("total_votes").cast("double"), votes.cast("double")).alias("top_share"),
+        F.try_divide(apart.cast("double"), (n * votes).cast("double")).alias("gini"),
+    )
+
+
+def series_status_ratings(fact: DataFrame, series: DataFrame) -> DataFrame:
+    """Episodes and their mean rating by series status and original language."""
+    return fact.join(series, "series_id").groupBy("status", "original_language").agg(
+        F.count_distinct("series_id").alias("series"),
+        F.count(F.lit(1)).alias("episodes"),
+        exact_mean("vote_average").alias("mean_rating"),
+    )
+
+
 def series_rating_summary(fact: DataFrame) -> DataFrame:
     """Catalogue overview: seasons, episodes, mean rating, votes and air-date span per series."""
     return fact.groupBy("series_id").agg(

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from showlake.operators import analytics
 from showlake.operators.star import full_view
 from showlake.plans import zones
+from showlake.plans.history import Documents, series_dimension
+from showlake.sources.refined import write_dimensions
 from showlake.sources.views import register_views
 
 
@@ -22,6 +24,7 @@ def dashboard_sets(fact: DataFrame) -> dict[str, DataFrame]:
         "director_ratings": analytics.director_ratings(fact),
         "director_season_ratings": analytics.director_season_ratings(fact),
         "director_ranking": analytics.director_ranking(fact),
+        "director_season_ranking": analytics.director_ranking(fact, per_season=True),
         "season_summary": analytics.season_summary(fact),
         "season_episode_rollup": analytics.season_episode_rollup(fact),
         "votes_vs_rating": analytics.votes_vs_rating(fact),
@@ -44,6 +47,7 @@ def refresh(
     """
     zones.backfill(spark, landing, lake)
     zones.run_refined(spark, lake, refine_date)
+    write_dimensions({"dim_series": series_dimension(Documents.load(spark, landing))}, zones.refined_root(lake))
     star = zones.refined_star(spark, lake)
     register_views(spark, star)
     if seasons is not None:

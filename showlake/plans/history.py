@@ -48,7 +48,7 @@ class Documents:
             return load_documents(spark, landing, kind, run_date, fmt, payload, distinct=False)
 
         return cls(
-            rows("series_docs", ["number_of_seasons"]),
+            rows("series_docs", ["number_of_seasons", "name", "status", "original_language"]),
             rows("season_docs", ["episodes"]),
             rows("episode_docs", ["crew", "guest_stars"]),
         )
@@ -57,7 +57,7 @@ class Documents:
     # (a hash aggregate on those columns) removes repeats without a sort.
     @property
     def series(self) -> DataFrame:
-        return self.series_rows.distinct()
+        return self.series_rows.select(*DOCUMENT_KEYS["series_docs"], "number_of_seasons").distinct()
 
     @property
     def seasons(self) -> DataFrame:
@@ -118,6 +118,12 @@ def kept_snapshot(docs: Documents) -> tuple[DataFrame, DataFrame]:
     return as_snapshots(episodes), as_snapshots(actors)
 
 
+def series_dimension(docs: Documents) -> DataFrame:
+    """Name, status and original language of each series, as of the snapshot the star keeps."""
+    kept = docs.series_rows.join(docs.latest_run_dates(), ["series_id", "run_date"], "left_semi")
+    return kept.select("series_id", "name", "status", "original_language").distinct()
+
+
 def newest_run_date(docs: Documents) -> Column:
     """The newest run date of the series documents, as a scalar subquery column.
 

@@ -32,9 +32,9 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 def write_dimensions(dims: dict[str, DataFrame], root: str) -> dict[str, str]:
     paths = {}
-    for name in DIMENSION_NAMES:
+    for name, rows in dims.items():
         path = table_path(root, name)
-        dims[name].write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
 

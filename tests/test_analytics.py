@@ -82,6 +82,22 @@ def test_top_voted_season_and_change(spark, golden):
     assert change == {1: None, 2: -3.0}
 
 
+def test_series_description_and_vote_concentration(spark, tmp_path):
+    """A second, newer fetch without episodes does not describe the series."""
+    import datetime as dt
+
+    newer = [(1, dt.date(2024, 2, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 1), "New", "xx", "Gone", None, 2)]
+    quiet = [(1, 1, "t", None, None, None, [], [])]
+    path = write_landing(spark, str(tmp_path), documents(), (newer, [], []), documents(quiet, series_id=2, seasons=1))
+    assert sorted(map(tuple, jobs.dim_series(spark, path).collect())) == [(1, "Série", "Ended", "pt"), (2, "Série", "Ended", "pt")]
+    row = jobs.series_status_ratings(spark, path).first()
+    assert tuple(row) == ("Ended", "pt", 2, 6, 6.8)
+    one, two = sorted(jobs.season_vote_concentration(spark, path).collect())
+    # Season totals 360 and 800: differences over ordered pairs 880, over 2 * 2 * 1160.
+    assert one.seasons == 2 and math.isclose(one.top_share, 800 / 1160) and math.isclose(one.gini, 880 / 4640)
+    assert tuple(two) == (2, 0, None, None)
+
+
 def test_decline_onset(spark, tmp_path):
     eps = [(s, 1, "t", rating, 1, None, [], []) for s, rating in [(1, 7.0), (2, 8.0), (3, 9.0), (4, 6.0), (5, 5.0)]]
     path = write_landing(spark, str(tmp_path), documents(episodes=eps, seasons=5))
