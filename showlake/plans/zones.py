@@ -14,7 +14,6 @@ Lake layout under ``lake``::
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +24,9 @@ from showlake.operators.snapshots import as_date, latest_snapshot
 from showlake.operators.star import build_dimensions, fact_episodes, typed_columns, FACT_COLUMNS
 from showlake.plans.history import Documents, as_snapshots
 from showlake.schemas import PARTITION_COLUMN, RAW_SCHEMAS
-from showlake.sources.raw import raw_day_path, read_raw_json, write_raw_json
+from showlake.sources.raw import raw_day_path, read_raw_json, write_raw_days, write_raw_json
 from showlake.sources.refined import read_fact, read_star, table_path, write_dimensions, write_star
-from showlake.sources.trusted import partition_path, read_trusted, write_trusted, write_trusted_day
+from showlake.sources.trusted import read_trusted, write_trusted, write_trusted_day
 
 RAW_TABLES = ("episodes", "actors")
 # Trusted files are clustered on the date and then the episode key.
@@ -103,12 +102,11 @@ def backfill(
 ) -> list[dt.date]:
     """Build the raw and trusted zones for many run dates in one pass.
 
-    The extraction of all requested dates is one plan. Its rows go to the trusted
-    tables with dynamic partition overwrite (only those dates are replaced); dates
-    that yield no rows get their partition emptied explicitly. Each day's raw folders
-    are then written from that day's trusted partition folder (read directly, so no
-    job lists the whole table), several days at a time; ``raw_folders=False`` skips
-    them when only the trusted history is wanted. Returns the dates processed.
+    The extraction of all requested dates is one plan. Its rows go to the raw folders
+    first, so a trusted date never lacks its raw day; ``raw_folders=False`` skips them
+    when only the trusted history is wanted. They then go to the trusted tables with
+    dynamic partition overwrite (only those dates are replaced); dates that yield no rows
+    get their partition emptied explicitly. Returns the dates processed.
     """
     docs = Documents.load(spark, landing, fmt=fmt)
     if run_dates is None:
@@ -128,6 +126,10 @@ def backfill(
             .agg(F.count(F.lit(1)).alias("episodes"), F.sum(F.when(F.col("guest_stars").isNotNull(), F.size("guest_stars")).otherwise(0)).alias("actors"))
             .collect()
         }
+        if raw_folders:
+            for table, rows in (("episodes", raw_episode_rows(extracted)), ("actors", raw_actor_rows(extracted))):
+                # Clustered as in the trusted tables, so that tasks write files for few dates each.
+                write_raw_days(rows.repartitionByRange("run_date", *CLUSTER_KEY), raw_root(lake), table, dates, threads)
         write_trusted(as_snapshots(raw_episode_rows(extracted)), trusted_path(lake, "episodes"), cluster_by=CLUSTER_KEY)
         write_trusted(as_snapshots(raw_actor_rows(extracted)), trusted_path(lake, "actors"), cluster_by=CLUSTER_KEY)
     finally:
@@ -141,17 +143,6 @@ def backfill(
     ]
     for table, d in empty_tables:
         write_trusted_day(_empty_raw(spark, table), trusted_path(lake, table), d)
-
-    if not raw_folders:
-        return dates
-
-    def write_raw_day(d: dt.date) -> None:
-        for table in RAW_TABLES:
-            day = spark.read.schema(RAW_SCHEMAS[table]).parquet(partition_path(trusted_path(lake, table), d))
-            write_raw_json(day, raw_root(lake), table, d)
-
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        list(pool.map(write_raw_day, dates))
     return dates
 
 

@@ -8,6 +8,8 @@ reruns of a day idempotent. Readers accept JSON Lines and files holding one JSON
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 from showlake.operators.snapshots import as_date
 from showlake.schemas import RAW_SCHEMAS
 
+JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
+
 
 def raw_day_path(root: str, table: str, run_date: dt.date | str) -> str:
     d = as_date(run_date)
@@ -25,16 +29,44 @@ def write_raw_json(df: DataFrame, root: str, table: str, run_date: dt.date | str
     """Write one day of a raw table, replacing that day's folder; returns the folder."""
     path = raw_day_path(root, table, run_date)
     cols = [f.name for f in RAW_SCHEMAS[table].fields] if table in RAW_SCHEMAS else df.columns
-    (
-        df.select(*cols)
-        .write.mode("overwrite")
-        .option("ignoreNullFields", "false")
-        .option("encoding", "UTF-8")
-        .json(path)
-    )
+    df.select(*cols).write.mode("overwrite").options(**JSON_OPTIONS).json(path)
     return path
 
 
+def write_raw_days(df: DataFrame, root: str, table: str, run_dates: list[dt.date], threads: int = 8) -> None:
+    """Write many days of a raw table from rows carrying ``run_date``; every day gets its folder.
+
+    One job writes all rows to a staging folder under ``root``, a subfolder for each day.
+    Days without an earlier folder get theirs by a rename, so a first load needs no more
+    jobs for more days. Days written before are replaced from the staged rows, a job each.
+    """
+    spark, schema = df.sparkSession, RAW_SCHEMAS[table]
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    files = hadoop.Path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def place(run_date: dt.date) -> None:
+        staged = f"{staging}/run_date={run_date.isoformat()}"
+        source, target = hadoop.Path(staged), hadoop.Path(raw_day_path(root, table, run_date))
+        has_rows = files.exists(source)
+        if files.exists(target):
+            rows = read_raw_json(spark, staged, schema) if has_rows else spark.createDataFrame([], schema)
+            write_raw_json(rows, root, table, run_date)
+        elif has_rows:
+            files.mkdirs(target.getParent())
+            if not files.rename(source, target):
+                raise OSError(f"could not move {staged} to {target}")
+        else:
+            files.mkdirs(target)
+
+    try:
+        df.select(*schema.fieldNames(), "run_date").write.partitionBy("run_date").options(**JSON_OPTIONS).json(staging)
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            list(pool.map(place, run_dates))
+    finally:
+        files.delete(hadoop.Path(staging), True)
+
+
 def read_raw_json(
     spark: SparkSession, path: str, schema: StructType | str | None = None, arrays: bool = False
 ) -> DataFrame:

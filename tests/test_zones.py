@@ -105,6 +105,40 @@ def test_day_run_matches_backfill(spark, tmp_path):
         assert a == b
 
 
+def test_raw_days_of_backfill_match_single_days(spark, tmp_path):
+    """Also after the days are written again, and with fewer rows than before."""
+    landing = write_landing(spark, str(tmp_path / "landing"), documents(), _second_snapshot())
+    one, many = str(tmp_path / "one"), str(tmp_path / "many")
+    for d in (RUN, NEXT):
+        zones.run_raw(spark, landing, one, d)
+
+    def days(lake):
+        read = lambda t, d: read_raw_json(spark, raw_day_path(zones.raw_root(lake), t, d), t).collect()
+        return {(t, d): sorted(map(tuple, read(t, d)), key=str) for t in zones.RAW_TABLES for d in (RUN, NEXT)}
+
+    for _ in range(2):
+        zones.backfill(spark, landing, many)
+        assert days(many) == days(one)
+    assert days(many)["actors", NEXT] == [] != days(many)["actors", RUN]
+    fewer = write_landing(spark, str(tmp_path / "fewer"), documents(skip_details=[(s, e) for s, e, *_ in EPISODES]))
+    zones.backfill(spark, fewer, many)
+    assert days(many)["actors", RUN] == [] and len(days(many)["episodes", RUN]) == len(days(one)["episodes", RUN])
+    assert sorted(os.listdir(zones.raw_root(many))) == ["2024"]
+
+
+def test_first_backfill_runs_as_many_jobs_for_more_days(spark, tmp_path):
+    """A made-up series fetched on 2 and on 12 days."""
+    def jobs(days):
+        fetches = [documents(run_date=RUN + dt.timedelta(days=i)) for i in range(days)]
+        landing = write_landing(spark, str(tmp_path / f"landing{days}"), *fetches)
+        newest = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        before = newest()
+        zones.backfill(spark, landing, str(tmp_path / f"lake{days}"))
+        return newest() - before
+
+    assert jobs(12) <= jobs(2) + 2
+
+
 def test_merge_is_order_independent(spark, tmp_path):
     landing = write_landing(spark, str(tmp_path / "landing"), documents(), _second_snapshot())
     lake = str(tmp_path / "lake")
