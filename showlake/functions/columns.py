@@ -24,9 +24,11 @@ def _col(c: Column | str) -> Column:
 def director_names(crew: Column | str, job: str = DIRECTOR_JOB) -> Column:
     """Names of crew entries whose job equals ``job`` exactly, in credit order.
 
-    Repeats and null names are kept; a null crew list gives an empty list.
+    Repeats and null names are kept; a null crew list gives an empty list. Only the two
+    fields used are read from the documents.
     """
-    picked = F.transform(F.filter(_col(crew), lambda c: c["job"] == F.lit(job)), lambda c: c["name"])
+    credits = F.arrays_zip(_col(crew)["name"], _col(crew)["job"])
+    picked = F.transform(F.filter(credits, lambda c: c["job"] == F.lit(job)), lambda c: c["name"])
     return F.coalesce(picked, F.array().cast("array<string>"))
 
 

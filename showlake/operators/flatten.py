@@ -124,12 +124,12 @@ def slim_details(details: DataFrame) -> DataFrame:
     """Reduce detail documents to what the raw tables keep, before they are shuffled.
 
     The crew list becomes its directors text on the map side, so the join moves one
-    string per episode instead of the whole crew.
+    string per episode instead of the whole crew. Guests keep their name and character.
     """
     return _details_by_episode(details).select(
         *DETAIL_KEY,
         join_names(director_names("crew")).alias("directors"),
-        F.col("guest_stars"),
+        F.arrays_zip("guest_stars.name", "guest_stars.character").alias("guest_stars"),
     )
 
 

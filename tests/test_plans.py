@@ -51,3 +51,17 @@ def test_dense_ids_order_only_range_sizes_globally(spark, small):
     plan = _plan(jobs.actor_ids(spark, small))
     assert "row_number()" not in plan and "windowspecdefinition(_range" in plan
     assert "BroadcastExchange" in plan
+
+
+def test_details_are_read_without_unused_fields(spark, small):
+    from showlake.plans.history import Documents
+
+    key = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1000")  # the scan's whole schema
+    try:
+        plan = _plan(Documents.load(spark, small).extraction())
+    finally:
+        spark.conf.set(key, before)
+    assert "crew:array<struct<name:string,job:string>>" in plan
+    assert "guest_stars:array<struct<name:string,character:string>>" in plan
