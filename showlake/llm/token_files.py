@@ -86,17 +86,25 @@ def library_encoder(definition: str) -> Callable[[list[str | None]], list[np.nda
 
     known: dict[bytes, bytes] = {}
 
-    added = [t["content"].encode() for t in json.loads(definition)["added_tokens"]]
+    added = [t["content"].encode().lower() for t in json.loads(definition)["added_tokens"]]
     capitals = bytes(range(65, 91))
     ignores_case = ids([capitals]) == ids([capitals.lower()])
 
-    def folded(text: bytes) -> bytes:
-        """The text in lower case, if that encodes alike."""
+    def words_of(text: bytes) -> list[bytes]:
+        """The text's words, in lower case where that encodes alike.
+
+        A combining mark (U+0300 to U+036F, whose first byte is CC or CD) may join the small
+        letter but not the capital, so beside such marks only plain ASCII words are changed.
+        """
         lower = text.lower()
-        return text if any(a in lower for a in added) else lower
+        if not ignores_case or any(a in lower for a in added):
+            return text.split()
+        if b"\xcc" in text or b"\xcd" in text:
+            return [word.lower() if word.isascii() else word for word in text.split()]
+        return lower.split()
 
     def by_chunk(texts: list[str | None]) -> list[np.ndarray]:
-        cut = [(folded(text_bytes(t)) if ignores_case else text_bytes(t)).split() for t in texts]
+        cut = [words_of(text_bytes(t)) for t in texts]
         found = set(chain.from_iterable(cut))
         if len(known) + len(found) > 2 * REMEMBERED_WORDS:
             known.clear()

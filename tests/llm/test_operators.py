@@ -126,6 +126,13 @@ def test_token_files(spark, docs, texts, definition, library, tmp_path):
         start += len(ids)
 
 
+def test_capitals_under_combining_marks(definition, library):
+    """Made-up words: the mark joins the small letter into one character, but not the capital."""
+    texts = ["J\u030c H\u0331alav", "plain T\u0308 W\u030a Y\u030a", "j\u030c PLAIN \u00c9"]
+    found = token_files.library_encoder(definition)(texts)
+    assert [ids.tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_variable_length_code():
     values = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1], np.uint32)
     for n in range(len(values) + 1):
