@@ -13,7 +13,7 @@ document of a slice that has a window sends it. A text copied a million times th
 reaches its blocks a few times.
 
 Null texts have no words. Words are compared as 64-bit hashes of their bytes, windows as
-64 bits for the block and 40 bits within it. Rows that repeat a doc_id are one document.
+64-bit hashes of these. Rows that repeat a doc_id are one document.
 """
 
 from __future__ import annotations
@@ -26,15 +26,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showlake.llm.words import MULTIPLIER, binaries, mixed, small_slices, text_bytes, window_hashes, word_hashes
+from showlake.llm.words import binaries, small_slices, text_bytes, window_hashes, word_hashes
 
 WINDOW = 13
 PHRASE = 3
 #: Bytes of text whose windows are held in memory together, at some 50 bytes a byte.
 SLICE = 6 << 20
-#: Bytes of a window's hash that are sent.
-SENT = 5
-SEGMENTS = "block bigint, doc_id bigint, first int, count int, hashes binary"
+#: Bytes of a window's hash.
+HASH = 8
+SEGMENTS = "block int, doc_id bigint, first int, count int, hashes binary"
 SPANS = "doc_id bigint, start int, stop int"
 
 
@@ -82,10 +82,11 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new_run = np.r_[True, (np.diff(place) != 1) | (known[1:] != known[:-1]) | ~known[1:] & (block[1:] != block[:-1])]
         starts, lengths = _runs(new_run)
         sent = ~known[starts]
-        data = window.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT][~known]
-        offsets = np.r_[0, np.cumsum(np.where(sent, lengths * SENT, 0))].astype(np.int32)
-        hashes = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
-        at = block[starts].astype(np.int64)
+        data = window[~known].astype("<u8")
+        offsets = np.r_[0, np.cumsum(np.where(sent, lengths * HASH, 0))].astype(np.int32)
+        hashes = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        # Blocks may share a number: windows are told apart by their own hashes.
+        at = block[starts].astype(np.uint32).view(np.int32)
         yield _segment_batch(at, doc[starts].astype(np.int64), place[starts], lengths, hashes)
 
 
@@ -98,14 +99,12 @@ def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     old_key, old_doc, old_block = np.empty(0, np.uint64), np.empty(0, np.int64), None
     for batch in batches:
         block, doc, first, count = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
-        size = pc.binary_length(batch.column(4)).to_numpy(zero_copy_only=False) // SENT
+        size = pc.binary_length(batch.column(4)).to_numpy(zero_copy_only=False) // HASH
         passed = size == 0
         spans = [(doc[passed], first[passed], first[passed] + count[passed] + WINDOW - 1)]
         if size.sum():
-            raw = np.zeros((int(size.sum()), 8), np.uint8)
-            raw[:, :SENT] = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, SENT)
+            key = np.frombuffer(b"".join(batch.column(4).to_pylist()), "<u8")
             row = np.repeat(np.arange(len(size)), size)
-            key = mixed(raw.reshape(-1).view("<u8") * MULTIPLIER + block.astype(np.uint64)[row])
             place = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
             if old_block != block[0]:
                 old_key, old_doc = old_key[:0], old_doc[:0]

@@ -95,6 +95,16 @@ def test_repeated_passages(docs, texts):
     assert _by_id(found, "n_words", "n_removed", F.sha2("kept_text", 256)) == brute.without_repeats(texts)
 
 
+def test_passages_with_partly_equal_hashes_stay(spark):
+    """Made-up passages of one block whose hashes agree in their low 40 bits."""
+    texts = {
+        1: "w563 w625 w436 w180 w715 w887 w358 w873 w56 w827 w173 w602 w352",
+        2: "w563 w625 w436 w432 w287 w588 w493 w215 w681 w883 w97 w447 w111",
+    }
+    found = repeated_passages.remove_repeated(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert _by_id(found, "n_words", "n_removed") == {1: (13, 0), 2: (13, 0)}
+
+
 def test_quality_measures_and_ablations(docs, texts):
     judged = quality.judge(docs).cache()
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
