@@ -5,8 +5,10 @@ assistant, the others are users under their own names, and only the assistant's
 to be learned. System messages stay what they are and belong to no speaker.
 
 Conversations are cut after every TURNS turns, so a sample stays short however long its
-conversation is. Repeated messages count once. Messages without a turn number come as
-samples of their own. Null texts are empty messages; a null speaker is called ``unknown``.
+conversation is. Every speaker of the conversation has a sample of each part, also of those
+in which they are silent, so a speaker's parts in order are the whole dialogue. A part opens
+with the system messages of the parts before it. Repeated messages count once. Messages
+without a turn number have no place in the dialogue and come as samples of their own. Null texts are empty messages; a null speaker is called ``unknown``.
 """
 
 from __future__ import annotations
@@ -42,9 +44,22 @@ def rotate(messages: DataFrame, turns: int = TURNS) -> DataFrame:
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     ).distinct()
     part = F.coalesce(F.floor(F.col("turn") / turns), -1 - F.pmod(F.xxhash64("role", "text"), F.lit(1 << 62)))
-    parts = rows.groupBy("conv_id", part.alias("part")).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("_all"))
-    speakers = F.array_sort(F.array_distinct(F.filter(F.transform("_all", lambda m: m.role), lambda r: r != "system")))
-    seen = parts.select("conv_id", "part", "_all", F.explode(speakers).alias("speaker"))
+    message = F.struct("turn", "role", "text")
+    parts = rows.groupBy("conv_id", part.alias("part")).agg(
+        F.array_sort(F.collect_list(message)).alias("_own"), F.max("turn").isNotNull().alias("_numbered")
+    )
+    system = F.col("role") == "system"
+    whole = rows.where("turn is not null").groupBy(F.col("conv_id").alias("_conv")).agg(
+        F.array_sort(F.collect_set(F.when(~system, F.col("role")))).alias("_speakers"),
+        F.array_sort(F.collect_list(F.when(system, message))).alias("_system"),
+    )
+    joined = parts.join(whole, F.col("_numbered") & F.col("conv_id").eqNullSafe(F.col("_conv")), "left")
+    earlier = F.filter("_system", lambda m: m.turn < F.col("part") * turns)
+    own_speakers = F.array_distinct(F.filter(F.transform("_own", lambda m: m.role), lambda r: r != "system"))
+    seen = joined.select(
+        "conv_id", "part", F.when(F.col("_numbered"), F.concat(earlier, "_own")).otherwise(F.col("_own")).alias("_all"),
+        F.explode(F.when(F.col("_numbered"), F.col("_speakers")).otherwise(own_speakers)).alias("speaker"),
+    )
     said = seen.withColumn("_said", F.transform("_all", lambda m: _message(m, F.col("speaker")))).drop("_all")
     # Each message's start: the lengths of all before it, plus their line ends.
     length = F.transform("_said", lambda m: F.length(m.heading) + F.length(m.content) + 1)

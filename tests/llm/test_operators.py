@@ -197,6 +197,19 @@ def test_perspectives(spark):
     assert "<|im_start|>user name=bob\n<|im_end|>\n" in ann.text and ann.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n")
 
 
+def test_parts_of_a_long_chat_make_up_the_whole(spark):
+    """Made-up chat in which each person is silent for a while."""
+    said = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yes"), (1, 3, "bob", "So?"), (1, 4, "ann", "Bye")]
+    chat = spark.createDataFrame(said, "conv_id long, turn int, role string, text string")
+    opening = "<|im_start|>system\nBe kind.<|im_end|>\n"
+    parts = {(r.speaker, r.part): r for r in perspectives.rotate(chat, turns=2).collect()}
+    assert set(parts) == {(s, p) for s in ("ann", "bob") for p in range(3)}
+    assert all(r.text.startswith(opening) for r in parts.values())
+    assert all(r.text[s.start : s.stop].endswith("<|im_end|>") for r in parts.values() for s in r.learned)
+    for whole in perspectives.rotate(chat).collect():
+        assert opening + "".join(parts[whole.speaker, p].text.removeprefix(opening) for p in range(3)) == whole.text
+
+
 def test_empty_tables(spark, definition, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     token_files.write_token_files(none, str(tmp_path / "files"), definition, 2)
