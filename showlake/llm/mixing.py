@@ -92,7 +92,9 @@ def plan(documents: DataFrame, repeats: int = MOST_REPEATS) -> DataFrame:
     ``first_slot`` is the slot where the document is first used, for ordering the mix.
     """
     # The texts are read once; what is kept of them is a few bytes for each document.
-    sizes = documents.select("doc_id", "source", word_count().alias("size")).checkpoint()
+    # Rows can be alike in all of these, so each has a number of its own.
+    row = F.monotonically_increasing_id().alias("row")
+    sizes = documents.select(row, "doc_id", "source", word_count().alias("size")).checkpoint()
     targets = source_targets(sizes, repeats).checkpoint()
     words, sources, rows = (*targets.agg(F.sum("source_size"), F.count(F.lit(1))).first(), sizes.count())
     block = max(1, min(SLOT_WORDS, (words or 0) // LEAST_SLOTS))
@@ -110,10 +112,10 @@ def plan(documents: DataFrame, repeats: int = MOST_REPEATS) -> DataFrame:
     pieces = used.select("*", F.explode_outer(blocks).alias("block"))
     inside = F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("at", F.col("block") * block)
     found = pieces.withColumn("inside", inside).join(slots, ["source_no", "block"], "left")
-    return found.groupBy("source_no", "start", "doc_id", "size", "source_size", "target").agg(
+    return found.groupBy("row", "doc_id", "size", "source_size", "target").agg(
         F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), F.col("inside"))), F.lit(0)).alias("taken"),
         F.min("slot").alias("first_slot"),
-    ).drop("source_no", "start")
+    ).drop("row")
 
 
 def mix(documents: DataFrame, repeats: int = MOST_REPEATS) -> DataFrame:

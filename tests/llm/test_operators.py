@@ -163,6 +163,12 @@ def test_source_mix(docs, rows):
     assert mixing.mix(docs).columns == docs.columns
 
 
+def test_equal_rows_without_words_stay_apart_in_the_mix(spark):
+    rows = [(None, "", "s"), (None, "", "s"), (1, " ", "s"), (1, " ", "s"), (2, "some words", "s")]
+    planned = mixing.plan(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted((r.doc_id or 0, r["size"]) for r in planned.collect()) == [(0, 0), (0, 0), (1, 0), (1, 0), (2, 2)]
+
+
 def test_token_totals_follow_changes(spark, docs, definition, tmp_path):
     path, count = str(tmp_path / "totals"), lambda changes: token_counts.deltas(changes, definition, "v1")
     half = docs.where("doc_id > 200")
