@@ -87,9 +87,10 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
 
 
 def plan(documents: DataFrame, repeats: int = MOST_REPEATS) -> DataFrame:
-    """What the mix takes of each document: (doc_id, size, source_size, target, taken).
+    """What the mix takes of each document: (doc_id, size, source_size, target, taken, first_slot, slots).
 
-    ``first_slot`` is the slot where the document is first used, for ordering the mix.
+    ``slots`` has the slot where each use of the document begins, in order, and
+    ``first_slot`` the first of them, which is null if the document is not taken.
     """
     # The texts are read once; what is kept of them is a few bytes for each document.
     # Rows can be alike in all of these, so each has a number of its own.
@@ -112,16 +113,23 @@ def plan(documents: DataFrame, repeats: int = MOST_REPEATS) -> DataFrame:
     pieces = used.select("*", F.explode_outer(blocks).alias("block"))
     inside = F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("at", F.col("block") * block)
     found = pieces.withColumn("inside", inside).join(slots, ["source_no", "block"], "left")
+    # One for each pass over the source; a pass that begins later has no earlier slots.
+    begins = [F.min(F.when(F.col("at") == F.col("start") + i * F.col("source_size"), F.col("slot"))) for i in range(repeats)]
     return found.groupBy("row", "doc_id", "size", "source_size", "target").agg(
         F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), F.col("inside"))), F.lit(0)).alias("taken"),
         F.min("slot").alias("first_slot"),
+        F.array_compact(F.array(*begins)).alias("slots"),
     ).drop("row")
 
 
 def mix(documents: DataFrame, repeats: int = MOST_REPEATS) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, rounded to whole ones."""
-    copies = plan(documents, repeats).select("doc_id", F.expr("cast(round(try_divide(taken, size)) as int)").alias("_copies")).where("_copies > 0")
-    copies = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.max("_copies").alias("_copies"))
+    """The mixed corpus: each document as often as the mix takes it, rounded to whole ones.
+
+    Rows come in the order of their slots, so any stretch is close to the target weights.
+    """
+    copies = plan(documents, repeats).select("doc_id", F.expr("cast(round(try_divide(taken, size)) as int)").alias("_copies"), "slots").where("_copies > 0")
+    copies = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.struct("_copies", "slots")).alias("_most"))
     worded = documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))  # others may share an id with these
-    repeated = worded.join(copies, documents["doc_id"].eqNullSafe(copies["_id"])).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*[documents[c] for c in documents.columns])
+    repeated = worded.join(copies, documents["doc_id"].eqNullSafe(copies["_id"])).withColumn("_slot", F.explode(F.slice("_most.slots", 1, F.col("_most._copies"))))
+    ordered = repeated.select(*[documents[c] for c in documents.columns], "_slot").repartitionByRange("_slot", "doc_id")
+    return ordered.sortWithinPartitions("_slot", "doc_id").drop("_slot")

@@ -80,8 +80,8 @@ def encoding_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document the mix to target weights takes."""
-    return mixing.plan(documents(spark, sf_dir)).drop("first_slot")
+    """How many words of each document the mix to target weights takes, and in which slots."""
+    return mixing.plan(documents(spark, sf_dir))
 
 
 def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -163,6 +163,12 @@ def test_source_mix(docs, rows):
     assert mixing.mix(docs).columns == docs.columns
 
 
+def test_mix_comes_in_slot_order(docs):
+    slots = {i: list(s) for i, (s,) in _by_id(mixing.plan(docs), "slots").items()}
+    order = [slots[r.doc_id].pop(0) for r in mixing.mix(docs).collect()]
+    assert len(order) > 50 and order == sorted(order)
+
+
 def test_equal_rows_without_words_stay_apart_in_the_mix(spark):
     rows = [(None, "", "s"), (None, "", "s"), (1, " ", "s"), (1, " ", "s"), (2, "some words", "s")]
     planned = mixing.plan(spark.createDataFrame(rows, "doc_id long, text string, source string"))
