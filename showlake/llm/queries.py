@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.llm import (
-    bpe, exact_dedup, mixing, near_duplicates, perspectives, quality, repeated_passages, token_counts, token_files, toxicity,
+    bpe, clustering, decontamination, exact_dedup, importance, mixing, near_duplicates, perspectives, quality,
+    repeated_passages, token_counts, token_files, toxicity,
 )
 from showlake.session import ensure_checkpoint_dir, new_work_dir
 
@@ -88,3 +89,25 @@ def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every conversation as a training sample from each speaker's side."""
     ensure_checkpoint_dir(spark)
     return perspectives.rotate(spark.read.parquet(f"{sf_dir}/conversations.parquet"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's cluster, its distance from the centroid and the inertia of the clustering."""
+    ensure_checkpoint_dir(spark)
+    placed = clustering.cluster(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    return placed.withColumn("centroid_sha256", F.sha2("centroid", 256)).drop("centroid")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's words that stand in benchmark passages, and a digest of the items they are from."""
+    leaks = decontamination.find_leaks(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return leaks.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark's texts, and its rank if it is drawn."""
+    drawn = importance.resample(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -17,6 +17,10 @@ REMEMBERED_WORDS = 1 << 19
 SLICE_BYTES = 16 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+#: Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
+#: Bytes from 0x80 up, the parts of all other characters in UTF-8, stay as they are.
+PLAIN = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+
 
 class Remembered(dict):
     """Results of a function by word; forgotten when full, so memory stays bounded."""
@@ -64,6 +68,11 @@ def text_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
+def plain_words(data: bytes) -> list[bytes]:
+    """Words of letters and digits, A-Z in lower case."""
+    return data.translate(PLAIN).split()
+
+
 def small_slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

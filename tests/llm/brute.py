@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -96,3 +98,71 @@ def targets(sizes):
         left -= sum(3 * sizes[s] for s in full)
         open_ -= full
     return out
+
+
+PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+
+def plain_words(text):
+    return PLAIN_WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def leaks(docs, items, size=10):
+    """{doc_id: (n_words, n_hit, items)} for items [(item_id, text)]"""
+    windows = defaultdict(set)
+    for item, text in items:
+        w = plain_words(text)
+        n = min(size, len(w))
+        for k in range(len(w) - n + 1) if n else ():
+            windows[tuple(w[k : k + n])].add(item)
+    out = {}
+    for i, text in docs.items():
+        w, hit, found = plain_words(text), set(), set()
+        for n in {len(x) for x in windows}:
+            for k in range(len(w) - n + 1):
+                if tuple(w[k : k + n]) in windows:
+                    hit |= set(range(k, k + n))
+                    found |= windows[tuple(w[k : k + n])]
+        out[i] = len(w), len(hit), sorted(str(x) for x in found if x is not None)
+    return out
+
+
+def resample(docs, target):
+    """{doc_id: (n_features, weight, score, rank)}"""
+
+    def buckets(text):
+        w = plain_words(text)
+        return [zlib.crc32(" ".join(w[k : k + n]).encode()) % 10_000 for n in (1, 2, 3) for k in range(len(w) - n + 1)]
+
+    s = Counter(b for t in docs.values() for b in buckets(t))
+    t = Counter(b for x in target for b in buckets(x))
+    total_s, total_t = sum(s.values()), sum(t.values())
+    gain = {b: math.floor(1000 * math.log((t[b] + 1) * (total_s + 10_000) / ((s[b] + 1) * (total_t + 10_000)))) for b in range(10_000)}
+    out = {}
+    for i, text in docs.items():
+        found = buckets(text)
+        weight = sum(gain[b] for b in found)
+        h = int(sha(f"42:{i}")[:8], 16)
+        out[i] = [len(found), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296))), None]
+    long = sorted((i for i in docs if len(plain_words(docs[i])) >= 20), key=lambda i: (-out[i][2], i))
+    for rank, i in enumerate(long[: 5 * len(long) // 100], 1):
+        out[i][3] = rank
+    return {i: tuple(r) for i, r in out.items()}
+
+
+def clusters(vectors, size=64, count=8, rounds=10):
+    """{vec_id: (cluster, distance, cluster_inertia, inertia, centroid)} in plain integers"""
+    good = lambda v: v is not None and len(v) == size and all(x is not None and math.isfinite(x) for x in v)
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in vectors.items() if good(v)}
+    centroids = [whole[i] for i in sorted(whole, key=lambda i: sha(f"3:{i}"))[:count]]
+    distance = lambda v, c: sum((a - b) ** 2 for a, b in zip(v, c))
+    for again in range(rounds + 1):
+        near = {i: min((distance(v, c), n) for n, c in enumerate(centroids)) for i, v in whole.items()}
+        for n in range(len(centroids)) if again < rounds else ():
+            own = [whole[i] for i in whole if near[i][1] == n]
+            if own:
+                centroids[n] = [sum(x) // len(own) for x in zip(*own)]
+    inertia = Counter()
+    for d, n in near.values():
+        inertia[n] += d
+    return {i: (n, d, inertia[n], sum(inertia.values()), ",".join(map(str, centroids[n]))) for i, (d, n) in near.items()}
