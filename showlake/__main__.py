@@ -17,8 +17,9 @@ import argparse
 import inspect
 
 from showlake import jobs
-from showlake.plans import zones
+from showlake.plans import dashboard, zones
 from showlake.session import build_session
+from showlake.sources.documents import load_documents
 from showlake.streaming import ingest
 
 
@@ -58,6 +59,12 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("lake")
     r.add_argument("refine_date")
     r.add_argument("--all-snapshots", action="store_true")
+    r.add_argument("--landing", help="landing folder whose series documents give dim_series")
+
+    u = sub.add_parser("publish", help="all zones, then the BI tool's data sets, published together")
+    u.add_argument("landing")
+    u.add_argument("lake")
+    u.add_argument("refine_date")
 
     m = sub.add_parser("merge", help="upsert trusted snapshots into the merged star")
     m.add_argument("lake")
@@ -86,8 +93,13 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "day":
             zones.run_day(spark, args.landing, args.lake, args.run_date, args.format)
         elif args.command == "refine":
-            paths = zones.run_refined(spark, args.lake, args.refine_date, "all" if args.all_snapshots else "latest")
+            series = load_documents(spark, args.landing, "series_docs", distinct=False) if args.landing else None
+            snapshots = "all" if args.all_snapshots else "latest"
+            paths = zones.run_refined(spark, args.lake, args.refine_date, snapshots, series)
             print("\n".join(f"{k}\t{v}" for k, v in paths.items()))
+        elif args.command == "publish":
+            number = dashboard.refresh_and_publish(spark, args.landing, args.lake, args.refine_date)
+            print(f"published set {number} in {dashboard.published_root(args.lake)}")
         elif args.command == "merge":
             zones.merge_snapshots(spark, args.lake, args.run_dates)
         elif args.command == "ingest":

@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.operators import analytics, monitoring, star
+from showlake.operators import analytics, monitoring, people, star
 from showlake.operators.flatten import (
     raw_actor_rows as _actor_rows_of,
     raw_episode_rows as _episode_rows_of,
@@ -54,7 +54,8 @@ from showlake.schemas import DOCUMENT_KEYS, DIMENSION_NAMES, PARTITION_COLUMN
 from showlake.session import new_work_dir
 from showlake.sources import raw as raw_source
 from showlake.sources.documents import load_documents
-from showlake.sources.refined import read_fact
+from showlake.sources.published import read_published
+from showlake.sources.refined import read_fact, table_path
 from showlake.sources.refined import write_dimensions as write_dimensions_to, write_fact as _write_fact
 from showlake.sources.trusted import read_trusted as _read_trusted, write_trusted_day
 from showlake.sources.views import register_views as _register_views
@@ -87,13 +88,18 @@ def _docs(spark, landing) -> Documents:
     return Documents.load(spark, landing)
 
 
+def _indexed(spark, landing) -> Documents:
+    """The documents with their snapshot index, for jobs on the kept snapshots."""
+    return _docs(spark, landing).indexed()
+
+
 def _kept(spark, landing):
-    return kept_snapshot(_docs(spark, landing))
+    return kept_snapshot(_indexed(spark, landing))
 
 
 def refined_fact(spark: SparkSession, landing: str) -> DataFrame:
     """The refined fact: each series' newest snapshot, typed and stamped with the refine date."""
-    return fact_from_documents(_docs(spark, landing))
+    return fact_from_documents(_indexed(spark, landing))
 
 
 def _kept_actors(spark, landing) -> DataFrame:
@@ -102,7 +108,8 @@ def _kept_actors(spark, landing) -> DataFrame:
 
 
 def _dim_cast(spark, landing) -> DataFrame:
-    return star.dim_cast(_kept_actors(spark, landing))
+    # Read for the ids and for the credits.
+    return star.dim_cast(_kept_actors(spark, landing).checkpoint(eager=True))
 
 
 def _kept_materialized(spark, landing):
@@ -112,7 +119,7 @@ def _kept_materialized(spark, landing):
     snapshot once per branch of their plan; the checkpoint (in the shared scratch
     folder) computes it once and cuts the lineage.
     """
-    extracted = kept_documents(_docs(spark, landing)).extraction().checkpoint(eager=True)
+    extracted = kept_documents(_indexed(spark, landing)).extraction().checkpoint(eager=True)
     return as_snapshots(_episode_rows_of(extracted)), as_snapshots(_actor_rows_of(extracted))
 
 
@@ -410,6 +417,15 @@ def dashboard_refresh(spark, landing):
     return result["full_view"]
 
 
+def publish_dashboard_sets(spark, landing):
+    """All zones, then the BI tool's data sets published together; returns the ranking per season."""
+    from showlake.plans.dashboard import published_root, refresh_and_publish
+
+    lake = new_work_dir(spark, "publish")
+    refresh_and_publish(spark, landing, lake, refine_date(spark, landing))
+    return read_published(spark, published_root(lake), "director_season_ranking")
+
+
 # Star ------------------------------------------------------------------------------
 
 def dim_seasons(spark, landing):
@@ -417,11 +433,26 @@ def dim_seasons(spark, landing):
     return star.dim_seasons(refined_fact(spark, landing))
 
 
+def _refined_lake(spark, landing) -> str:
+    """A fresh lake with the trusted history and everything that the refined run writes."""
+    lake = _history_lake(spark, landing)
+    zones.run_refined(spark, lake, refine_date(spark, landing), series=_docs(spark, landing).series_rows)
+    return lake
+
+
 def dim_series(spark, landing):
     """Series dimension: name, status and original language, written beside the star's tables."""
-    series = series_dimension(_docs(spark, landing))
-    path = write_dimensions_to({"dim_series": series}, new_work_dir(spark, "dim-series"))["dim_series"]
-    return spark.read.schema(series.schema).parquet(path)
+    return spark.read.parquet(table_path(zones.refined_root(_refined_lake(spark, landing)), "dim_series"))
+
+
+def refined_quarantine(spark, landing):
+    """Stored values that the star's types turn into nulls, written by the refined run."""
+    return spark.read.parquet(table_path(zones.refined_root(_refined_lake(spark, landing)), "quarantine"))
+
+
+def dim_episodes_history(spark, landing):
+    """Every version of each episode's title and air date, with its validity dates."""
+    return spark.read.parquet(zones.write_episode_history(spark, _history_lake(spark, landing)))
 
 
 def dim_episodes(spark, landing):
@@ -634,7 +665,8 @@ def season_vote_concentration(spark, landing):
 
 def series_status_ratings(spark, landing):
     """Mean episode rating by series status and original language."""
-    return analytics.series_status_ratings(refined_fact(spark, landing), series_dimension(_docs(spark, landing)))
+    docs = _indexed(spark, landing)
+    return analytics.series_status_ratings(fact_from_documents(docs), series_dimension(docs))
 
 
 def series_rating_summary(spark, landing):
@@ -673,6 +705,12 @@ def approx_distinct_guests_by_series(spark, landing):
     return analytics.approx_distinct_guests_by_series(star.cast_credits(_kept_actors(spark, landing)))
 
 
+def people_directory(spark, landing):
+    """Everyone credited as director or guest, spellings of a name brought together."""
+    docs = kept_documents(_indexed(spark, landing))
+    return people.directory(people.credited_names(docs.episodes(), docs.detail_rows))
+
+
 # Monitoring -----------------------------------------------------------------------
 
 def late_document_report(spark, landing):
@@ -692,6 +730,12 @@ def unmatched_episode_documents(spark, landing):
     return monitoring.unmatched_episode_documents(docs.episodes(), docs.details)
 
 
+def missing_seasons(spark, landing):
+    """Ranges of seasons that a run failed to fetch, and whether the star lacks them."""
+    docs = _indexed(spark, landing)
+    return monitoring.missing_seasons(docs.series_rows, docs.season_rows, docs.latest_run_dates())
+
+
 def series_snapshot_history(spark, landing):
     """Per series: run dates fetched and the snapshot the star keeps."""
     docs = _docs(spark, landing)

@@ -103,21 +103,17 @@ def season_summary(fact: DataFrame) -> DataFrame:
 def season_episode_rollup(fact: DataFrame) -> DataFrame:
     """Season subtotals and episode rows in one table, marked by level (0 episode, 1 season).
 
-    Grouping sets name exactly the two wanted levels, so each fact row is expanded
-    twice (not four times, as a full rollup with series and grand totals would).
+    Episode rows come straight from the fact, so episodes whose number did not fit its type
+    stay apart, and only the seasons are aggregated.
     """
-    rolled = fact.groupingSets(
-        [["series_id", "season_id", "episode_number"], ["series_id", "season_id"]],
-        "series_id", "season_id", "episode_number",
-    ).agg(
-        F.grouping_id().alias("_gid"),
-        exact_mean("vote_average").alias("mean_rating"),
-        F.sum(F.col("vote_count").cast("long")).alias("total_votes"),
+    episodes = fact.select(
+        *EPISODE_KEY, F.lit(0).alias("level"), F.col("vote_average").alias("mean_rating"),
+        F.col("vote_count").cast("long").alias("total_votes"),
     )
-    return rolled.select(
-        "series_id", "season_id", "episode_number", F.col("_gid").cast("int").alias("level"),
-        "mean_rating", "total_votes",
+    seasons = season_summary(fact).select(
+        *SEASON_KEY, F.lit(None).cast("int").alias("episode_number"), F.lit(1).alias("level"), "mean_rating", "total_votes"
     )
+    return episodes.unionByName(seasons)
 
 
 def votes_vs_rating(fact: DataFrame) -> DataFrame:

@@ -77,3 +77,28 @@ def snapshot_vote_growth(episodes: DataFrame) -> DataFrame:
         (F.col("vote_count") - F.col("_prev_votes")).alias("vote_gain"),
         (F.col("vote_average") - F.col("_prev_rating")).alias("rating_change"),
     )
+
+
+def missing_seasons(series: DataFrame, seasons: DataFrame, latest: DataFrame) -> DataFrame:
+    """Ranges of seasons that a series reported on a run date but that were not fetched.
+
+    A series document reporting n seasons expects 1 to n. The fetched numbers are put in
+    order and the gaps between neighbours returned, so the work follows the documents and
+    not n. ``latest`` has each series' kept run date, whose gaps are also gaps of the star.
+    """
+    expected = series.where("number_of_seasons >= 1").select("series_id", "run_date", "number_of_seasons").distinct()
+    run = ["series_id", "run_date"]
+    fetched = seasons.select(*run, "season_number").distinct().join(expected, run).where(
+        "season_number between 1 and number_of_seasons"
+    )
+    # Each row closes the gap in front of it; a last one without season closes the run.
+    ends = fetched.select(*run, "season_number", (F.col("season_number") - 1).alias("last_season")).unionByName(
+        expected.select(*run, F.lit(None).cast("bigint").alias("season_number"), F.col("number_of_seasons").alias("last_season"))
+    )
+    in_order = Window.partitionBy(*run).orderBy("last_season", F.col("season_number").asc_nulls_last())
+    before = F.coalesce(F.lag("season_number").over(in_order), F.lit(0).cast("bigint"))
+    gaps = ends.withColumn("_before", before).where("last_season > _before")
+    kept = latest.select(*run, F.lit(True).alias("_kept"))
+    return gaps.join(kept, run, "left").select(
+        *run, (F.col("_before") + 1).alias("first_season"), "last_season", F.coalesce("_kept", F.lit(False)).alias("in_star")
+    )

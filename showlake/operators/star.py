@@ -22,6 +22,7 @@ from showlake.functions.columns import (
     strict_date,
     to_int_or_null,
 )
+from showlake.operators.joins import spread_lookup
 from showlake.operators.keys import dense_ids
 from showlake.operators.snapshots import as_date
 from showlake.schemas import EPISODE_KEY, SEASON_KEY
@@ -51,6 +52,24 @@ FACT_COLUMNS = [
 ]
 
 
+def rejected_values(episodes: DataFrame) -> DataFrame:
+    """Stored values that :func:`typed_columns` turns into nulls, a row for each value.
+
+    ``episodes`` are trusted rows. The value is kept as text, exactly as it is stored.
+    """
+    numbers = ["season", "episode_number", "vote_count", "total_season_vote_count"]
+    typed = {c: to_int_or_null(c) for c in numbers} | {"air_date": strict_date("air_date")}
+    lost = [
+        F.when(F.col(c).isNotNull() & value.isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+        for c, value in typed.items()
+    ]
+    rows = episodes.select(
+        "series_id", "season", "episode_number", "processing_date",
+        F.explode(F.filter(F.array(*lost), lambda v: v.isNotNull())).alias("lost"),
+    )
+    return rows.select("series_id", "season", "episode_number", "processing_date", "lost.*")
+
+
 def fact_episodes(episodes: DataFrame, refine_date: dt.date | str | Column) -> DataFrame:
     """Typed fact rows stamped with the refine date; one row per input row, no dedup.
 
@@ -68,6 +87,15 @@ def dim_seasons(fact: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def dim_series(series: DataFrame, latest: DataFrame) -> DataFrame:
+    """Name, status and original language of each series, from the fetch of its kept snapshot.
+
+    ``series`` are landed series documents, ``latest`` each series' kept run date.
+    """
+    kept = series.join(latest, ["series_id", "run_date"], "left_semi")
+    return kept.select("series_id", "name", "status", "original_language").distinct()
+
+
 def dim_episodes(fact: DataFrame) -> DataFrame:
     return fact.select(*EPISODE_KEY, "title", "air_date").distinct()
 
@@ -91,14 +119,15 @@ def cast_credits(actors: DataFrame) -> DataFrame:
 def dim_cast(actors: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Distinct guest credits, each with its catalogue-wide actor id.
 
-    Credits of a null actor take the null row's id (always 1, since nulls rank first)
-    without joining, so null names never pile onto one join key.
+    The ids come from the distinct credits, which have the same names as all rows. Credits
+    of a null actor take the null row's id (always 1, since nulls rank first) without a
+    match, and are dealt out to several tasks.
     """
     credits = cast_credits(actors)
     if ids is None:
-        ids = actor_ids(actors)
+        ids = actor_ids(credits)
     named = ids.where(F.col("actor").isNotNull())
-    joined = credits.join(named, "actor", "left")
+    joined = spread_lookup(credits, named, "actor", F.col("actor").isNull(), ["series_id", "season", "episode_number"])
     return joined.select(
         "series_id", "season", "episode_number", "actor", "character",
         F.coalesce(F.col("actor_id"), F.when(F.col("actor").isNull(), F.lit(1))).cast("int").alias("actor_id"),
@@ -179,9 +208,21 @@ def join_cast(fact: DataFrame, cast: DataFrame) -> DataFrame:
 
 
 def join_directors(fact: DataFrame, directors: DataFrame) -> DataFrame:
-    """Look the whole directors text up among the tokens: co-directed episodes match nothing."""
-    d = directors.select("director_id", "director_name")
-    return fact.join(d, fact["directors"] == d["director_name"], "left")
+    """Look the whole directors text up among the tokens: co-directed episodes match nothing.
+
+    Episodes without directors share the empty text, perhaps a large part of the table.
+    They are dealt out to several tasks and get the empty token's id apart.
+    """
+    empty = F.col("directors") == ""
+    named = directors.where("director_name <> ''").select(
+        F.col("director_name").alias("directors"), F.col("director_id").alias("_id")
+    )
+    no_name = directors.where("director_name = ''").agg(F.max("director_id")).scalar()
+    director_id = F.when(empty, no_name).otherwise(F.col("_id"))
+    joined = spread_lookup(fact, named, "directors", empty, EPISODE_KEY)
+    return joined.select(
+        *fact.columns, director_id.alias("director_id"), F.when(director_id.isNotNull(), F.col("directors")).alias("director_name")
+    )
 
 
 def join_dates(fact: DataFrame, dates: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ large episode documents as a semi join, before the extraction join.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from showlake.operators.flatten import (
     regular_seasons,
 )
 from showlake.operators.snapshots import as_date
-from showlake.operators.star import fact_episodes
+from showlake.operators.star import dim_series, fact_episodes
 from showlake.sources.documents import load_documents
 from showlake.schemas import DOCUMENT_KEYS, PARTITION_COLUMN
 
@@ -41,9 +41,13 @@ class Documents:
     series_rows: DataFrame
     season_rows: DataFrame
     detail_rows: DataFrame
+    index: DataFrame | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, landing: str, run_date=None, fmt: str = "parquet") -> "Documents":
+    def load(
+        cls, spark: SparkSession, landing: str, run_date=None, fmt: str = "parquet", index: DataFrame | None = None
+    ) -> "Documents":
+        """``index`` is the landing folder's snapshot index, if one is kept (see :meth:`snapshot_index`)."""
         def rows(kind: str, payload: list[str]) -> DataFrame:
             return load_documents(spark, landing, kind, run_date, fmt, payload, distinct=False)
 
@@ -51,6 +55,7 @@ class Documents:
             rows("series_docs", ["number_of_seasons", "name", "status", "original_language"]),
             rows("season_docs", ["episodes"]),
             rows("episode_docs", ["crew", "guest_stars"]),
+            index,
         )
 
     # Series and season rows are pruned to their key and payload, so a plain distinct
@@ -69,7 +74,8 @@ class Documents:
 
     def where(self, condition) -> "Documents":
         return Documents(
-            self.series_rows.where(condition), self.season_rows.where(condition), self.detail_rows.where(condition)
+            self.series_rows.where(condition), self.season_rows.where(condition), self.detail_rows.where(condition),
+            None if self.index is None else self.index.where(condition),
         )
 
     def regular(self) -> DataFrame:
@@ -83,10 +89,43 @@ class Documents:
     def extraction(self) -> DataFrame:
         return extract(self.episodes(), self.detail_rows)
 
+    def snapshot_index(self) -> DataFrame:
+        """Which fetches list episodes: (series_id, run_date, has_episodes), a row for each fetched series and day.
+
+        Found from the season documents' numbers alone; no other field of an episode is read.
+        """
+        slim = self.season_rows.select(
+            "series_id", "season_number", "run_date", F.col("episodes.episode_number").alias("episodes")
+        )
+        listing = regular_seasons(slim, self.series_rows).where(F.size("episodes") > 0)
+        fetched = self.series_rows.select("series_id", "run_date", F.lit(False).alias("has_episodes"))
+        found = fetched.unionByName(listing.select("series_id", "run_date", F.lit(True).alias("has_episodes")))
+        return found.groupBy("series_id", "run_date").agg(F.max("has_episodes").alias("has_episodes"))
+
+    def indexed(self) -> "Documents":
+        """The same documents with their index worked out once, unless they have one already.
+
+        Every later step then reads the small index in place of the season documents.
+        """
+        return self if self.index is not None else replace(self, index=self.snapshot_index().checkpoint(eager=True))
+
     def latest_run_dates(self) -> DataFrame:
         """Each series' newest run date listing at least one regular-season episode."""
-        listing = regular_seasons(self.season_rows, self.series_rows)
-        return listing.where(F.size("episodes") > 0).groupBy("series_id").agg(F.max("run_date").alias("run_date"))
+        index = self.snapshot_index() if self.index is None else self.index
+        return index.where("has_episodes").groupBy("series_id").agg(F.max("run_date").alias("run_date"))
+
+
+def update_index(docs: Documents, path: str) -> None:
+    """Put the snapshot index of newly landed documents into the table at ``path``.
+
+    ``docs`` must hold whole run dates; their partitions are replaced, all others stay.
+    """
+    index = docs.snapshot_index().repartition("run_date")
+    index.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("series_id bigint, has_episodes boolean, run_date date").parquet(path)
 
 
 def extraction_history(docs: Documents) -> tuple[DataFrame, DataFrame]:
@@ -105,10 +144,11 @@ def kept_documents(docs: Documents) -> Documents:
     """The documents of each series' newest snapshot with episodes, pruned before the join."""
     latest = docs.latest_run_dates()
     keep = ["series_id", "run_date"]
-    return Documents(
-        docs.series_rows.join(latest, keep, "left_semi"),
-        docs.season_rows.join(latest, keep, "left_semi"),
-        docs.detail_rows.join(latest, keep, "left_semi"),
+    # The series documents only tell which of these seasons are regular ones.
+    return replace(
+        docs,
+        season_rows=docs.season_rows.join(latest, keep, "left_semi"),
+        detail_rows=docs.detail_rows.join(latest, keep, "left_semi"),
     )
 
 
@@ -120,8 +160,7 @@ def kept_snapshot(docs: Documents) -> tuple[DataFrame, DataFrame]:
 
 def series_dimension(docs: Documents) -> DataFrame:
     """Name, status and original language of each series, as of the snapshot the star keeps."""
-    kept = docs.series_rows.join(docs.latest_run_dates(), ["series_id", "run_date"], "left_semi")
-    return kept.select("series_id", "name", "status", "original_language").distinct()
+    return dim_series(docs.series_rows, docs.latest_run_dates())
 
 
 def newest_run_date(docs: Documents) -> Column:

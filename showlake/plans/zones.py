@@ -7,8 +7,9 @@ Lake layout under ``lake``::
 
     raw/YYYY/MM/DD/{episodes,actors}/     JSON Lines, one folder per day
     trusted/{episodes,actors}/processing_date=YYYY-MM-DD/
-    refined/{fact_episodes,dim_*}/
+    refined/{fact_episodes,dim_*,quarantine,dim_episodes_history}/
     merged/{fact_episodes,dim_*,merges}/  incremental star (see merge_snapshots)
+    dashboard/                            published data sets (see plans/dashboard.py)
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.operators.flatten import raw_actor_rows, raw_episode_rows
-from showlake.operators.snapshots import as_date, latest_snapshot
-from showlake.operators.star import build_dimensions, fact_episodes, typed_columns, FACT_COLUMNS
+from showlake.operators.snapshots import as_date, latest_dates, latest_snapshot
+from showlake.operators.star import build_dimensions, dim_series, fact_episodes, rejected_values, typed_columns, FACT_COLUMNS
+from showlake.operators.versions import episode_versions
 from showlake.plans.history import Documents, as_snapshots
 from showlake.schemas import PARTITION_COLUMN, RAW_SCHEMAS
 from showlake.sources.raw import raw_day_path, read_raw_json, write_raw_days, write_raw_json
@@ -162,15 +164,19 @@ def build_star(episodes: DataFrame, actors: DataFrame, refine_date) -> dict[str,
 
 
 def run_refined(
-    spark: SparkSession, lake: str, refine_date, snapshots: str = "latest"
+    spark: SparkSession, lake: str, refine_date, snapshots: str = "latest", series: DataFrame | None = None
 ) -> dict[str, str]:
     """Build and write the star from the trusted history.
 
     ``snapshots="latest"`` keeps each series' newest snapshot, so reruns never double
     the fact; ``"all"`` refines every snapshot, restamped with the refine date.
-    The kept rows are persisted while the six tables are written from them.
+    The kept rows are persisted while all tables are written from them: the star, and
+    ``quarantine`` with every stored value that did not fit the star's types.
+    ``series``, the landed series documents, adds ``dim_series`` (see :func:`dim_series`).
     """
     episodes, actors = trusted_history(spark, lake)
+    extra = {} if series is None else {"dim_series": dim_series(
+        series, latest_dates(episodes).withColumnRenamed(PARTITION_COLUMN, "run_date"))}
     if snapshots == "latest":
         episodes, actors = latest_snapshot(episodes, actors)
     elif snapshots != "all":
@@ -178,12 +184,23 @@ def run_refined(
     episodes = episodes.persist(StorageLevel.MEMORY_AND_DISK)
     actors = actors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return write_star(build_star(episodes, actors, refine_date), refined_root(lake))
+        extra["quarantine"] = rejected_values(episodes)
+        return write_star(build_star(episodes, actors, refine_date) | extra, refined_root(lake))
     finally:
         episodes.unpersist()
         actors.unpersist()
 
 
+def write_episode_history(spark: SparkSession, lake: str) -> str:
+    """Write ``dim_episodes_history``: every version of each episode's title and air date.
+
+    It comes from all trusted snapshots, in whatever order they were taken in, and
+    replaces the earlier table.
+    """
+    episodes = read_trusted(spark, trusted_path(lake, "episodes"))
+    return write_dimensions({"dim_episodes_history": episode_versions(episodes)}, refined_root(lake))["dim_episodes_history"]
+
+
 def refined_star(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
     return read_star(spark, refined_root(lake))
 
