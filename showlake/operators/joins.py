@@ -17,6 +17,7 @@ def spread_lookup(rows: DataFrame, table: DataFrame, key: str, frequent: Column,
     have the frequent value.
     """
     part = F.when(frequent, F.pmod(F.xxhash64(*spread_by), F.lit(PARTS)) + 1).otherwise(F.lit(0).cast("bigint"))
-    found = table.withColumnRenamed(key, "_key").withColumn("_table_part", F.lit(0).cast("bigint"))
-    same = (F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_table_part"))
-    return rows.withColumn("_part", part).join(found, same, "left").drop("_part", "_key", "_table_part")
+    # A hash of the value as second key: Spark would take a constant on one side out of the keys.
+    found = table.withColumn("_same", F.xxhash64(key, F.lit(0).cast("bigint"))).withColumnRenamed(key, "_key")
+    same = (F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_same"))
+    return rows.withColumn("_part", F.xxhash64(key, part)).join(found, same, "left").drop("_part", "_key", "_same")

@@ -15,6 +15,7 @@ Lake layout under ``lake``::
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from showlake.operators.star import build_dimensions, dim_series, fact_episodes,
 from showlake.operators.versions import episode_versions
 from showlake.plans.history import Documents, as_snapshots
 from showlake.schemas import PARTITION_COLUMN, RAW_SCHEMAS
+from showlake.sources.files import names_in
 from showlake.sources.raw import raw_day_path, read_raw_json, write_raw_days, write_raw_json
 from showlake.sources.refined import read_fact, read_star, table_path, write_dimensions, write_star
 from showlake.sources.trusted import read_trusted, write_trusted, write_trusted_day
@@ -33,7 +35,8 @@ from showlake.sources.trusted import read_trusted, write_trusted, write_trusted_
 RAW_TABLES = ("episodes", "actors")
 # Trusted files are clustered on the date and then the episode key.
 CLUSTER_KEY = ["series_id", "season", "episode_number"]
-MERGE_BUCKETS = 64
+#: Rows in one bucket of the merged fact, about.
+BUCKET_ROWS = 100_000
 
 
 def raw_root(lake: str) -> str:
@@ -207,11 +210,17 @@ def refined_star(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
 
 # Incremental merge --------------------------------------------------------------
 
-def _bucket(series_id) -> F.Column:
-    return F.pmod(F.xxhash64(series_id), F.lit(MERGE_BUCKETS)).cast("int")
+def _bucket(buckets: int) -> F.Column:
+    """A series' bucket; its name tells how many buckets the table has."""
+    return F.concat(F.pmod(F.xxhash64("series_id"), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
 
 
-def merge_snapshots(spark: SparkSession, lake: str, run_dates: list) -> dict[str, str]:
+def stored_buckets(spark: SparkSession, fact_path: str) -> int:
+    """Number of buckets of a merged fact, read off its folders' names; 0 for none."""
+    return max((int(name.rpartition("-of-")[2]) for name in names_in(spark, fact_path) if "-of-" in name), default=0)
+
+
+def merge_snapshots(spark: SparkSession, lake: str, run_dates: list, bucket_rows: int = BUCKET_ROWS) -> dict[str, str]:
     """Upsert trusted snapshots into the merged fact, keyed by series.
 
     A merge log records, per merged date, the series having episodes on it. A series'
@@ -220,17 +229,18 @@ def merge_snapshots(spark: SparkSession, lake: str, run_dates: list) -> dict[str
     series_id; each merge rewrites only the buckets of the series it touches (dynamic
     partition overwrite), reading their rows from the trusted partitions of just the
     dates that are now current. Dimensions are rebuilt from the merged fact.
+
+    Buckets hold about ``bucket_rows`` rows. Their number, a power of two, is part of the
+    folders' names. Once the fact has outgrown it four times, a merge deals all series into
+    more buckets, so the share that later merges rewrite falls as the table grows.
     """
     root = merged_root(lake)
     dates = sorted({as_date(d) for d in run_dates})
     if not dates:
         return {}
     episodes, actors = trusted_history(spark, lake)
-    touched = (
-        episodes.where(F.col(PARTITION_COLUMN).isin(dates))
-        .select("series_id", F.col(PARTITION_COLUMN).alias("merged_date"))
-        .distinct()
-    )
+    arriving = episodes.where(F.col(PARTITION_COLUMN).isin(dates))
+    touched = arriving.select("series_id", F.col(PARTITION_COLUMN).alias("merged_date")).distinct()
     log_path = f"{root}/merges"
     (
         touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -238,19 +248,25 @@ def merge_snapshots(spark: SparkSession, lake: str, run_dates: list) -> dict[str
     )
     log = spark.read.schema("series_id bigint, merged_date date").parquet(log_path)
     current = log.groupBy("series_id").agg(F.max("merged_date").alias(PARTITION_COLUMN))
-    buckets = sorted(
-        r["b"] for r in touched.select(_bucket("series_id").alias("b")).distinct().collect()
-    )
-    current_touched = current.where(_bucket("series_id").isin(buckets))
+
+    fact_path = table_path(root, "fact_episodes")
+    buckets = stored_buckets(spark, fact_path)
+    # Both counts come from the files' footers.
+    rows_at_most = arriving.count() + (merged_fact(spark, lake).count() if buckets else 0)
+    enough = 1 << max(0, math.ceil(math.log2(max(1, rows_at_most / bucket_rows))))
+    if grown := not buckets or enough >= 4 * buckets:
+        buckets, current_touched = enough, current
+    else:
+        changed = [r[0] for r in touched.select(_bucket(buckets)).distinct().collect()]
+        current_touched = current.where(_bucket(buckets).isin(changed))
     current_dates = sorted(r[PARTITION_COLUMN] for r in current_touched.select(PARTITION_COLUMN).distinct().collect())
 
     rows = episodes.where(F.col(PARTITION_COLUMN).isin(current_dates)).join(
         current_touched, ["series_id", PARTITION_COLUMN], "left_semi"
     )
-    merged = typed_columns(rows).select(*FACT_COLUMNS).withColumn("series_bucket", _bucket("series_id"))
-    fact_path = table_path(root, "fact_episodes")
+    merged = typed_columns(rows).select(*FACT_COLUMNS).withColumn("series_bucket", _bucket(buckets))
     (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "static" if grown else "dynamic")
         .partitionBy("series_bucket").parquet(fact_path)
     )
 

@@ -8,7 +8,6 @@ reruns of a day idempotent. Readers accept JSON Lines and files holding one JSON
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +35,14 @@ def write_raw_json(df: DataFrame, root: str, table: str, run_date: dt.date | str
 def write_raw_days(df: DataFrame, root: str, table: str, run_dates: list[dt.date], threads: int = 8) -> None:
     """Write many days of a raw table from rows carrying ``run_date``; every day gets its folder.
 
-    One job writes all rows to a staging folder under ``root``, a subfolder for each day.
+    One job writes all rows to a staging folder under ``root``, a subfolder for each day;
+    what a killed run left there is replaced.
     Days without an earlier folder get theirs by a rename, so a first load needs no more
     jobs for more days. Days written before are replaced from the staged rows, a job each.
     """
     spark, schema = df.sparkSession, RAW_SCHEMAS[table]
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    staging = f"{root.rstrip('/')}/_staging-{table}"
     files = hadoop.Path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def place(run_date: dt.date) -> None:
@@ -60,7 +60,8 @@ def write_raw_days(df: DataFrame, root: str, table: str, run_dates: list[dt.date
             files.mkdirs(target)
 
     try:
-        df.select(*schema.fieldNames(), "run_date").write.partitionBy("run_date").options(**JSON_OPTIONS).json(staging)
+        df.select(*schema.fieldNames(), "run_date").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy("run_date").options(**JSON_OPTIONS).json(staging)
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
             list(pool.map(place, run_dates))
     finally:

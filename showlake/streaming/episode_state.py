@@ -2,122 +2,76 @@
 
 Two streaming queries, each with its own checkpointed state:
 
-1. **Regular-season check.** Series and season documents are one stream, keyed by
-   (series_id, run_date, season). Each series document is fanned out to its seasons
-   0..number_of_seasons, so a season key learns from its own group whether it is a
-   regular season; a group never holds more than one season's episodes. A stateful
-   function emits a regular season's episodes chunk by chunk as they arrive, and holds
-   only the episodes that arrive before their series document. Episodes travel as JSON
-   text so that values pass through Python untouched. The output is an exactly-once
-   Parquet file sink. Seasons that no series document covers (announced seasons above
-   the count, dates whose series fetch failed) stay held in state.
+1. **Regular seasons.** Season documents are joined with the series document of the same
+   series and run date, whichever lands first, if their number lies between 1 and the
+   series' season count. Both sides stay in state without expiry, since a document may
+   land at any time later. The output is an exactly-once Parquet file sink.
 2. **Newest value per episode.** That sink is read as a stream and aggregated per
    (series_id, season, episode_number) with ``max_by(values, run_date)``: a late
    document of an older run date never replaces a newer one, and repeated documents
    change nothing. The state store keeps one row per episode across restarts; each
    trigger publishes the full current state to the output table.
 
-Nothing depends on arrival order, so a restart at any point ends with the same rows.
+State lies in RocksDB, on the executors' disks rather than in their memory. Nothing
+depends on arrival order, so a restart at any point ends with the same rows.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from showlake.schemas import EPISODE_ENTRY, SEASON_DOC, SERIES_DOC
-
-LISTED_SCHEMA = T.StructType([
-    T.StructField("series_id", T.LongType()),
-    T.StructField("season", T.LongType()),
-    T.StructField("run_date", T.DateType()),
-    T.StructField("episode", T.StringType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("known", T.BooleanType()),
-    T.StructField("regular", T.BooleanType()),
-    T.StructField("pending", T.StringType()),
-])
+
+from showlake.schemas import SEASON_DOC, SERIES_DOC
+
+LISTED_SCHEMA = (
+    "series_id bigint, season bigint, run_date date, episode_number bigint, title string, vote_average double, "
+    "vote_count bigint, air_date string"
+)
 STATE_COLUMNS = [
     "series_id", "season", "episode_number", "last_run_date", "title", "vote_average", "vote_count", "air_date",
 ]
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
+def _with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session for these streams only, as wide as the caller's."""
+    session = spark.newSession()
+    widths = {"spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}
+    for key, value in (STATE_STORE | widths).items():
+        session.conf.set(key, value)
+    return session
 
-def _documents(spark: SparkSession, stream_root: str, files_per_trigger: int | None) -> DataFrame:
+
+def _regular_episodes(spark: SparkSession, stream_root: str, files_per_trigger: int | None) -> DataFrame:
     def read(kind, schema):
         reader = spark.readStream.schema(schema)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         return reader.parquet(f"{stream_root.rstrip('/')}/{kind}")
 
-    series = read("series_docs", SERIES_DOC).select(
-        "series_id", "run_date", F.lit(True).alias("is_series"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("number_of_seasons"), F.lit(0).cast("long"))))
-        .alias("season"),
-        F.lit(None).cast("string").alias("episode"),
+    counts = read("series_docs", SERIES_DOC).where("number_of_seasons >= 1").select(
+        F.col("series_id").alias("_series"), F.col("run_date").alias("_run"), "number_of_seasons"
     )
-    seasons = read("season_docs", SEASON_DOC).select(
-        "series_id", "run_date", F.lit(False).alias("is_series"),
-        F.col("season_number").alias("season"), F.explode("episodes").alias("e"),
-    ).select(
-        "series_id", "run_date", "is_series", "season", F.to_json("e", {"ignoreNullFields": "false"}).alias("episode"),
+    seasons = read("season_docs", SEASON_DOC).where("season_number >= 1 and size(episodes) > 0").select(
+        "series_id", F.col("season_number").alias("season"), "run_date",
+        F.transform("episodes", lambda e: F.struct(
+            e["episode_number"].alias("episode_number"), e["name"].alias("title"), e["vote_average"].alias("vote_average"),
+            e["vote_count"].alias("vote_count"), e["air_date"].alias("air_date"),
+        )).alias("episodes"),
     )
-    return series.unionByName(seasons)
-
-
-def _regular_episodes(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per (series_id, run_date, season): emit the season's episodes once it is known regular.
-
-    A series-document row in the group means the season lies in 0..number_of_seasons;
-    season 0 holds specials and never counts.
-    """
-    series_id, run_date, season = key
-    if state.exists:
-        known, regular, pending_text = state.get
-        pending = json.loads(pending_text) if pending_text else []
-    else:
-        known, regular, pending = False, False, []
-    columns = ["series_id", "season", "run_date", "episode"]
-
-    def rows(episodes) -> pd.DataFrame:
-        return pd.DataFrame([(series_id, season, run_date, e) for e in episodes], columns=columns)
-
-    for pdf in batches:
-        if not known and pdf["is_series"].any():
-            known, regular = True, season >= 1
-            if regular and pending:
-                yield rows(pending)
-            pending = []
-        episodes = pdf.loc[~pdf["is_series"], "episode"].tolist()
-        if not known:
-            pending.extend(episodes)
-        elif regular and episodes:
-            yield rows(episodes)
-    state.update((known, regular, json.dumps(pending)))
-    yield rows([])
+    same_fetch = (F.col("series_id") == F.col("_series")) & (F.col("run_date") == F.col("_run"))
+    regular = seasons.join(counts, same_fetch & (F.col("season") <= F.col("number_of_seasons")))
+    return regular.select("series_id", "season", "run_date", F.inline("episodes"))
 
 
 def start_regular_check(
     spark: SparkSession, stream_root: str, work: str, files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    # The state function travels to the Python workers by value, so they need no copy
-    # of this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    docs = _documents(spark, stream_root, files_per_trigger)
-    listed = docs.groupBy("series_id", "run_date", "season").applyInPandasWithState(
-        _regular_episodes, LISTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    listed = _regular_episodes(_with_state_on_disk(spark), stream_root, files_per_trigger)
     return (
         listed.writeStream.format("parquet")
         .option("path", f"{work}/listed")
@@ -128,17 +82,9 @@ def start_regular_check(
 
 
 def _latest_values(spark: SparkSession, work: str) -> DataFrame:
+    values = F.struct(F.col("run_date").alias("last_run_date"), "title", "vote_average", "vote_count", "air_date")
     listed = spark.readStream.schema(LISTED_SCHEMA).parquet(f"{work}/listed")
-    e = F.from_json("episode", EPISODE_ENTRY)
-    rows = listed.select("series_id", "season", "run_date", e.alias("e")).select(
-        "series_id", "season", F.col("e.episode_number").alias("episode_number"), "run_date",
-        F.struct(
-            F.col("run_date").alias("last_run_date"), F.col("e.name").alias("title"),
-            F.col("e.vote_average").alias("vote_average"), F.col("e.vote_count").alias("vote_count"),
-            F.col("e.air_date").alias("air_date"),
-        ).alias("v"),
-    )
-    return rows.groupBy("series_id", "season", "episode_number").agg(F.max_by("v", "run_date").alias("v"))
+    return listed.groupBy("series_id", "season", "episode_number").agg(F.max_by(values, "run_date").alias("v"))
 
 
 def start_latest_state(spark: SparkSession, work: str) -> StreamingQuery:
@@ -148,7 +94,7 @@ def start_latest_state(spark: SparkSession, work: str) -> StreamingQuery:
         )
 
     return (
-        _latest_values(spark, work).writeStream.outputMode("complete")
+        _latest_values(_with_state_on_disk(spark), work).writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{work}/checkpoints/state")
         .trigger(availableNow=True)

@@ -69,6 +69,24 @@ def test_ingest_matches_backfill_across_restart(spark, tmp_path):
     assert late.directors == "Lia"
 
 
+def test_episode_state_takes_any_season_count_and_restarts(spark, tmp_path):
+    """Made-up counts of zero and of three billion; the first query is stopped after a batch."""
+    root, work = str(tmp_path / "stream"), str(tmp_path / "work")
+    base = time.time() - 1000
+    counts = {1: 3_000_000_000, 2: 0, 3: 1}
+    fetches = {series: documents(series_id=series, seasons=n) for series, n in counts.items()}
+    for i, (kind, series) in enumerate([(0, 1), (1, 3), (1, 2), (1, 1), (0, 2), (1, 3), (0, 3), (0, 1)]):
+        _land(spark, root, list(SCHEMAS)[kind], fetches[series][kind], base + 10 * i)
+    query = episode_state.start_regular_check(spark, root, work, files_per_trigger=1)
+    while query.isActive and query.lastProgress is None:
+        time.sleep(0.1)
+    query.stop()
+    for _ in range(2):
+        state = episode_state.run_to_completion(spark, root, work, 1).collect()
+        found = sorted((r.series_id, r.season, r.episode_number) for r in state)
+        assert found == [(1, 1, 1), (1, 1, 2), (1, 1, 3), (1, 2, 1), (1, 2, 2), (3, 1, 1), (3, 1, 2), (3, 1, 3)]
+
+
 def test_episode_state_keeps_newest(spark, tmp_path):
     root, work = str(tmp_path / "stream"), str(tmp_path / "work")
     _stream_root(spark, root)

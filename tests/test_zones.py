@@ -152,6 +152,30 @@ def test_merge_is_order_independent(spark, tmp_path):
     assert votes[(1, 1)] == 110
 
 
+def test_merge_rewrites_few_buckets_of_a_large_fact(spark, tmp_path):
+    """Forty made-up series; only one of them has a second snapshot."""
+    landing = write_landing(spark, str(tmp_path / "landing"), *[documents(series_id=i) for i in range(1, 41)], _second_snapshot())
+    lake = str(tmp_path / "lake")
+    zones.backfill(spark, landing, lake, raw_folders=False)
+    fact = f"{zones.merged_root(lake)}/fact_episodes"
+
+    def files():
+        buckets = [name for name in os.listdir(fact) if "series_bucket=" in name]
+        return {(name, f) for name in buckets for f in os.listdir(f"{fact}/{name}") if f.endswith(".parquet")}
+
+    zones.merge_snapshots(spark, lake, [RUN], bucket_rows=10)
+    before = files()
+    assert zones.stored_buckets(spark, fact) == 32
+    zones.merge_snapshots(spark, lake, [NEXT], bucket_rows=10)
+    assert len({name for name, _ in before - files()}) == 1
+    rows = sorted(map(tuple, zones.merged_fact(spark, lake).collect()), key=str)
+    assert len(rows) == 200 and sum(r[-1] == NEXT for r in rows) == 5
+    # A table that has outgrown its buckets is dealt out anew.
+    zones.merge_snapshots(spark, lake, [RUN], bucket_rows=1)
+    assert zones.stored_buckets(spark, fact) == 512
+    assert sorted(map(tuple, zones.merged_fact(spark, lake).collect()), key=str) == rows
+
+
 def test_trusted_partition_is_pruned(spark, tmp_path):
     landing = write_landing(spark, str(tmp_path / "landing"), documents(), _second_snapshot())
     lake = str(tmp_path / "lake")
