@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from showlake.llm.pieces import PieceCutter
 from showlake.llm.words import Remembered, binaries, small_slices, text_bytes
 
 #: Added to the code of a word's last character, which the vocabulary tells from others.
@@ -42,7 +43,8 @@ class PairEncoder:
             raise ValueError("only plain byte-pair vocabularies are supported")
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] for t in spec["added_tokens"]):
             raise ValueError("added tokens must match literally")
-        self._library = Tokenizer.from_str(definition)  # normalises and cuts words; merges nothing here
+        self._cutter = PieceCutter(definition)
+        self._decoder = Tokenizer.from_str(definition).decoder
         self._suffix = model.get("end_of_word_suffix") or ""
         vocabulary = model["vocab"]
         self._rank, self._made_at, self._parts = {}, {}, {}
@@ -64,10 +66,13 @@ class PairEncoder:
         self._added_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if added else None
         self._apart = lru_cache(1 << 18)(self._stay_apart)
         self._chunks = Remembered(self._encode_chunk)
+        self._pieces = Remembered(self._encode_piece)
         # Where white space only separates, each run of other characters is encoded once.
-        cut = self._cut("a b")
-        self._by_chunk = cut == self._cut("a") + self._cut("b")
-        self._names = {number: token for token, number in (vocabulary | added).items()}
+        cut = self._cutter.cut
+        self._by_chunk = cut("a b") == cut("a") + cut("b")
+        self._names = np.full(max([*vocabulary.values(), *added.values()]) + 1, None, object)
+        for token, number in (vocabulary | added).items():
+            self._names[number] = token
 
     def _symbols(self, token: str) -> str:
         if self._suffix and token.endswith(self._suffix) and token != self._suffix:
@@ -75,9 +80,6 @@ class PairEncoder:
             return token[:-1] + chr(ord(token[-1]) + WORD_END)
         return token
 
-    def _cut(self, text: str) -> list[str]:
-        return [w for w, _ in self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(text))]
-
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether encoding the text of both tokens gives these two tokens.
 
@@ -115,29 +117,34 @@ class PairEncoder:
             at = begin[at]
         return ids[::-1]
 
+    def _encode_piece(self, piece: str) -> bytes:
+        ids = self.encode_word(piece)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids: list[int] = []
         text = chunk.decode("utf-8")
+        plain = self._cutter.plain_pieces(text) if self._by_chunk else None
+        if plain is not None:
+            return b"".join(map(self._pieces.__getitem__, plain))
+        ids: list[bytes] = []
         special = self._added_pattern and self._added_pattern.search(text)
         for part in self._added_pattern.split(text) if special else [text]:
             if part in self._added:
-                ids.append(self._added[part])
+                ids.append(struct.pack("<I", self._added[part]))
             else:
-                for word in self._cut(part):
-                    ids += self.encode_word(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
+                ids += map(self._pieces.__getitem__, self._cutter.cut(part))
+        return b"".join(ids)
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
         data = text_bytes(text)
         if self._by_chunk:
-            return b"".join(map(self._chunks.__getitem__, data.split()))
+            return b"".join(map(self._chunks.__getitem__, self._cutter.words(data)))
         return self._encode_chunk(data) if data else b""
 
     def decode(self, ids: bytes) -> str:
-        tokens = [self._names[i] for i in np.frombuffer(ids, "<u4").tolist()]
-        decoder = self._library.decoder
-        return decoder.decode(tokens) if decoder else " ".join(tokens)
+        tokens = self._names[np.frombuffer(ids, "<u4")].tolist()
+        return self._decoder.decode(tokens) if self._decoder else " ".join(tokens)
 
 
 @lru_cache(2)

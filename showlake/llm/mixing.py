@@ -130,6 +130,10 @@ def mix(documents: DataFrame, repeats: int = MOST_REPEATS) -> DataFrame:
     copies = plan(documents, repeats).select("doc_id", F.expr("cast(round(try_divide(taken, size)) as int)").alias("_copies"), "slots").where("_copies > 0")
     copies = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.struct("_copies", "slots")).alias("_most"))
     worded = documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))  # others may share an id with these
-    repeated = worded.join(copies, documents["doc_id"].eqNullSafe(copies["_id"])).withColumn("_slot", F.explode(F.slice("_most.slots", 1, F.col("_most._copies"))))
-    ordered = repeated.select(*[documents[c] for c in documents.columns], "_slot").repartitionByRange("_slot", "doc_id")
-    return ordered.sortWithinPartitions("_slot", "doc_id").drop("_slot")
+    # Documents travel as one column, so that none of theirs can clash with the new ones.
+    packed = worded.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    repeated = packed.join(copies, F.col("document.doc_id").eqNullSafe(F.col("_id"))).select(
+        "document", F.explode(F.slice("_most.slots", 1, F.col("_most._copies"))).alias("slot")
+    )
+    place = [F.col("slot"), F.col("document.doc_id")]
+    return repeated.repartitionByRange(*place).sortWithinPartitions(*place).select("document.*")

@@ -20,16 +20,19 @@ TURNS = 64
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def _harmless(text: Column) -> Column:
+    """Text that cannot open or close a message."""
+    return F.replace(F.replace(text, F.lit(START), F.lit("<im_start>")), F.lit(END), F.lit("<im_end>"))
+
+
 def _message(m: Column, speaker: Column) -> Column:
     """A message as its heading and its content with the closing mark."""
     heading = F.when(m.role == "system", F.lit("system")).when(m.role == speaker, F.lit("assistant")).otherwise(
-        F.concat(F.lit("user name="), m.role)
+        F.concat(F.lit("user name="), F.translate(_harmless(m.role), "\r\n", "  "))  # a heading is one line
     )
-    # A text cannot open or close a message.
-    plain = F.replace(F.replace(m.text, F.lit(START), F.lit("<im_start>")), F.lit(END), F.lit("<im_end>"))
     return F.struct(
         F.concat(F.lit(START), heading, F.lit("\n")).alias("heading"),
-        F.concat(plain, F.lit(END)).alias("content"),
+        F.concat(_harmless(m.text), F.lit(END)).alias("content"),
         ((m.role == speaker) & (m.role != "system")).alias("learned"),
     )
 

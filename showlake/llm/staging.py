@@ -18,6 +18,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if the table has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_ids(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents whose doc_id, which may be null, occurs in ``wanted``."""
     ids = wanted.select(F.col("doc_id").alias("_wanted")).distinct()

@@ -11,6 +11,7 @@ is a document without tokens. A null source or language is a group of its own.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 
@@ -58,7 +59,8 @@ def deltas(changes: DataFrame, definition: str, version: str) -> DataFrame:
 def commit(changes: DataFrame, path: str, batch: str) -> None:
     """Append the sums of one batch to the rollup in ``path``."""
     summed = changes.checkpoint()  # one row for each group
-    marks = {"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex), "n_rows": F.lit(summed.count())}
+    attempt = f"{time.time_ns():020}-{uuid.uuid4().hex}"  # in order of time
+    marks = {"batch": F.lit(batch), "attempt": F.lit(attempt), "n_rows": F.lit(summed.count())}
     summed.withColumns(marks).write.mode("append").parquet(path)
 
 

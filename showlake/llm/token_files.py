@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from showlake.llm.pieces import PieceCutter
 from showlake.llm.staging import stored
 from showlake.llm.words import REMEMBERED_WORDS, binaries, small_slices, text_bytes
 
@@ -84,32 +86,29 @@ def library_encoder(definition: str) -> Callable[[list[str | None]], list[np.nda
     def whole(texts: list[str | None]) -> list[np.ndarray]:
         return [np.frombuffer(i, kind) for i in ids([text_bytes(t) for t in texts])]
 
+    cutter = PieceCutter(definition)
+    # Encodes pieces that are cut already.
+    bare = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
     known: dict[bytes, bytes] = {}
-
-    added = [t["content"].encode().lower() for t in json.loads(definition)["added_tokens"]]
-    capitals = bytes(range(65, 91))
-    ignores_case = ids([capitals]) == ids([capitals.lower()])
-
-    def words_of(text: bytes) -> list[bytes]:
-        """The text's words, in lower case where that encodes alike.
-
-        A combining mark (U+0300 to U+036F, whose first byte is CC or CD) may join the small
-        letter but not the capital, so beside such marks only plain ASCII words are changed.
-        """
-        lower = text.lower()
-        if not ignores_case or any(a in lower for a in added):
-            return text.split()
-        if b"\xcc" in text or b"\xcd" in text:
-            return [word.lower() if word.isascii() else word for word in text.split()]
-        return lower.split()
+    known_pieces: dict[str, bytes] = {}
+
+    def learn(words: list[bytes]) -> None:
+        """Put new words into ``known``, each distinct piece of theirs encoded once."""
+        texts = [word.decode("utf-8") for word in words]
+        cut = list(map(cutter.plain_pieces, texts))
+        new = list(set(chain.from_iterable(p for p in cut if p)) - known_pieces.keys())
+        known_pieces.update(zip(new, [array(kind.char, e.ids).tobytes() for e in bare.encode_batch_fast(new)]))
+        others = [word for word, pieces in zip(words, cut) if pieces is None]
+        known.update(zip(others, ids(others)))
+        known.update((w, b"".join(map(known_pieces.__getitem__, p))) for w, p in zip(words, cut) if p is not None)
 
     def by_chunk(texts: list[str | None]) -> list[np.ndarray]:
-        cut = [words_of(text_bytes(t)) for t in texts]
+        cut = [cutter.words(text_bytes(t)) for t in texts]
         found = set(chain.from_iterable(cut))
         if len(known) + len(found) > 2 * REMEMBERED_WORDS:
             known.clear()
-        new = list(found - known.keys())
-        known.update(zip(new, ids(new)))
+            known_pieces.clear()
+        learn(list(found - known.keys()))
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), kind) for words in cut]
 
     plain = not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in json.loads(definition)["added_tokens"])
