@@ -123,9 +123,8 @@ class PairEncoder:
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         text = chunk.decode("utf-8")
-        plain = self._cutter.plain_pieces(text) if self._by_chunk else None
-        if plain is not None:
-            return b"".join(map(self._pieces.__getitem__, plain))
+        if self._by_chunk and self._cutter.is_plain(text):
+            return b"".join(map(self._pieces.__getitem__, self._cutter.plain_pieces([text])))
         ids: list[bytes] = []
         special = self._added_pattern and self._added_pattern.search(text)
         for part in self._added_pattern.split(text) if special else [text]:

@@ -41,7 +41,9 @@ class PieceCutter:
         self._added_in = re.compile("|".join(re.escape(a.decode()) for a in self._added) or "(?!)").search
         self.ignores_case = self.cut(CAPITALS) == self.cut(CAPITALS.lower())
         pattern = _pattern(spec)
-        self._find = pattern and regex.compile(pattern).findall
+        self._find = pattern and regex.compile(f"\n|{pattern}").findall
+        if pattern and self._find("a\nb") != ["a", "\n", "b"]:
+            self._find = pattern = None
         if pattern:  # what stands for each character in the vocabulary
             plain = [c for c in map(chr, range(0x80, ord(PLAIN_END))) if c.isprintable() and c == c.lower()]
             self._names = {ord(c): "".join(self.cut(c)) for c in plain}
@@ -65,10 +67,12 @@ class PieceCutter:
             return [word.lower() if word.isascii() else word for word in text.split()]
         return lower.split()
 
-    def plain_pieces(self, word: str) -> list[str] | None:
-        """Pieces of a word without white space, or None if only the library can tell."""
-        if not self._find or not word.isprintable() or word.lower() != word or self._added_in(word):
-            return None
-        if word.isascii():
-            return self._find(word)
-        return [piece.translate(self._names) for piece in self._find(word)] if max(word) < PLAIN_END else None
+    def is_plain(self, word: str) -> bool:
+        """Whether a word without white space can be cut here; if not, only the library can tell."""
+        plain = self._find and word.isprintable() and word.lower() == word and (word.isascii() or max(word) < PLAIN_END)
+        return bool(plain) and not self._added_in(word)
+
+    def plain_pieces(self, words: list[str]) -> list[str]:
+        """Pieces of plain words in a row, with a line feed between words."""
+        found = self._find("\n".join(words))
+        return [p if p.isascii() else p.translate(self._names) for p in found]

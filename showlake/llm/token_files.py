@@ -24,7 +24,7 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -43,26 +43,39 @@ PLACES = np.arange(4, dtype=np.uint8)
 
 #: Bytes of text that are cut into words at a time.
 ENCODED_BYTES = 4 << 20
+#: Bytes of ids that are packed or unpacked at a time.
+PACKED_BYTES = 2 << 20
 
 DOCUMENTS = "shard int, doc_id bigint, first_token bigint, n_tokens bigint, control binary, data binary"
 
 
-def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit values."""
-    values = np.ascontiguousarray(ranks, "<u4")
+def _slots(counts: np.ndarray) -> np.ndarray:
+    """Where each value's two bits go if every document begins a control byte."""
+    fours = -(-counts // 4) * 4
+    return np.arange(counts.sum()) + np.repeat(np.cumsum(fours) - fours - (np.cumsum(counts) - counts), counts)
+
+
+def pack(values: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control bytes and data bytes of documents with ``counts`` unsigned 32-bit values each."""
+    values = np.ascontiguousarray(values, "<u4")
     more = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    fours = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    fours[: len(values)] = more
-    control = fours.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
-    used = PLACES <= more[:, None]
-    return control.astype(np.uint8).tobytes(), values.view(np.uint8).reshape(-1, 4)[used].tobytes()
-
-
-def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The values that ``pack`` was given."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    values = np.zeros((count, 4), np.uint8)
-    values[PLACES < lengths[:, None]] = np.frombuffer(data, np.uint8)
+    fours = np.zeros(int((-(-counts // 4) * 4).sum()), np.uint8)
+    fours[_slots(counts)] = more
+    control = (fours.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)).astype(np.uint8)
+    ends = np.r_[0, np.cumsum(more + 1, dtype=np.int64)][np.r_[0, np.cumsum(counts)]]
+    data = values.view(np.uint8).reshape(-1, 4)[PLACES <= more[:, None]]
+    return _cut_at(control, np.r_[0, np.cumsum(-(-counts // 4))]), _cut_at(data, ends)
+
+
+def _cut_at(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
+def unpack(control: list[bytes], data: list[bytes], counts: np.ndarray) -> np.ndarray:
+    """The values that ``pack`` was given, of all documents in a row."""
+    lengths = LENGTHS[np.frombuffer(b"".join(control), np.uint8)].reshape(-1)[_slots(counts)]
+    values = np.zeros((len(lengths), 4), np.uint8)
+    values[PLACES < lengths[:, None]] = np.frombuffer(b"".join(data), np.uint8)
     return values.reshape(-1).view("<u4")
 
 
@@ -95,12 +108,15 @@ def library_encoder(definition: str) -> Callable[[list[str | None]], list[np.nda
     def learn(words: list[bytes]) -> None:
         """Put new words into ``known``, each distinct piece of theirs encoded once."""
         texts = [word.decode("utf-8") for word in words]
-        cut = list(map(cutter.plain_pieces, texts))
-        new = list(set(chain.from_iterable(p for p in cut if p)) - known_pieces.keys())
-        known_pieces.update(zip(new, [array(kind.char, e.ids).tobytes() for e in bare.encode_batch_fast(new)]))
-        others = [word for word, pieces in zip(words, cut) if pieces is None]
+        plain = list(map(cutter.is_plain, texts))
+        others = [word for word, p in zip(words, plain) if not p]
         known.update(zip(others, ids(others)))
-        known.update((w, b"".join(map(known_pieces.__getitem__, p))) for w, p in zip(words, cut) if p is not None)
+        pieces = cutter.plain_pieces(list(compress(texts, plain))) if any(plain) else []
+        new = list(set(pieces) - known_pieces.keys() - {"\n"})
+        known_pieces.update(zip(new, [array(kind.char, e.ids).tobytes() for e in bare.encode_batch_fast(new)]))
+        ends = [i for i, piece in enumerate(pieces) if piece == "\n"] + [len(pieces)]
+        found = list(map(known_pieces.get, pieces))
+        known.update(zip(compress(words, plain), [b"".join(found[i:j]) for i, j in zip([0, *(e + 1 for e in ends)], ends)]))
 
     def by_chunk(texts: list[str | None]) -> list[np.ndarray]:
         cut = [cutter.words(text_bytes(t)) for t in texts]
@@ -163,18 +179,18 @@ def write_token_files(documents: DataFrame, path: str, definition: str, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
-        for batch in small_slices(batches, "ids"):
-            ids = [np.frombuffer(i, kind) for i in batch.column("ids").to_pylist()]
-            lengths = np.array([len(i) for i in ids])
-            packed = [pack(rank_of[i]) for i in ids]
+        for batch in small_slices(batches, "ids", PACKED_BYTES):
+            ids = batch.column("ids").to_pylist()
+            lengths = np.array([len(i) // kind.itemsize for i in ids])
+            control, data = pack(rank_of[np.frombuffer(b"".join(ids), kind)], lengths)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(len(ids), shard, np.int32)),
                     batch.column("doc_id"),
                     pa.array(before + np.cumsum(lengths) - lengths, pa.int64()),
                     pa.array(lengths, pa.int64()),
-                    binaries([control for control, _ in packed]),
-                    binaries([data for _, data in packed]),
+                    control,
+                    data,
                 ],
                 ["shard", "doc_id", "first_token", "n_tokens", "control", "data"],
             )
@@ -195,9 +211,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.schema(DOCUMENTS).parquet(f"{path}/documents")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "data"):
-            columns = (batch.column(c).to_pylist() for c in ("control", "data", "n_tokens"))
-            ids = [by_rank[unpack(*row)].tobytes() for row in zip(*columns)]
+        for batch in small_slices(batches, "data", PACKED_BYTES):
+            counts = batch.column("n_tokens").to_numpy()
+            all_ids = by_rank[unpack(batch.column("control").to_pylist(), batch.column("data").to_pylist(), counts)].tobytes()
+            ends = np.cumsum(counts) * 4
+            ids = [all_ids[start:stop] for start, stop in zip((ends - counts * 4).tolist(), ends.tolist())]
             kept = [batch.column(c) for c in ("shard", "doc_id", "first_token", "n_tokens")]
             crc = pa.array([zlib.crc32(i) for i in ids], pa.int64())
             yield pa.RecordBatch.from_arrays(

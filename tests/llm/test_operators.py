@@ -183,8 +183,11 @@ def test_capitals_under_combining_marks(definition, library):
 
 def test_variable_length_code():
     values = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1], np.uint32)
-    for n in range(len(values) + 1):
-        assert token_files.unpack(*token_files.pack(values[:n]), n).tolist() == values[:n].tolist()
+    counts = np.array([0, 1, 4, 0, 2, 0])
+    control, data = token_files.pack(values, counts)
+    assert [len(c) for c in control.to_pylist()] == [0, 1, 1, 0, 1, 0] and [len(d) for d in data.to_pylist()] == [0, 1, 8, 0, 8, 0]
+    assert token_files.unpack(control.to_pylist(), data.to_pylist(), counts).tolist() == values.tolist()
+    assert token_files.unpack([], [], counts[:0]).tolist() == []
 
 
 def test_source_mix(docs, rows):
