@@ -10,11 +10,16 @@ from __future__ import annotations
 import json
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
 #: Characters before this one are composed, and no Unicode version has changed their kind.
 PLAIN_END = "ɐ"
+#: Words of printable ASCII characters without capitals.
+SMALL_ASCII = r"\A[!-@\[-~]*\z"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -55,23 +60,36 @@ class PieceCutter:
         return [w for w, _ in library.pre_tokenizer.pre_tokenize_str(text)] if library.pre_tokenizer else [text]
 
     def words(self, text: bytes) -> list[bytes]:
-        """The text's words, in lower case where that encodes alike.
+        """The text's words, in lower case where that encodes alike."""
+        return self.in_lower_case(text).split()
+
+    def in_lower_case(self, text: bytes) -> bytes:
+        """The text with its words in lower case where that encodes alike.
 
         A combining mark (U+0300 to U+036F, whose first byte is CC or CD) may join the small
         letter but not the capital, so beside such marks only plain ASCII words are changed.
         """
         lower = text.lower()
         if not self.ignores_case or any(a in lower for a in self._added):
-            return text.split()
+            return text
         if b"\xcc" in text or b"\xcd" in text:
-            return [word.lower() if word.isascii() else word for word in text.split()]
-        return lower.split()
+            return b" ".join(word.lower() if word.isascii() else word for word in text.split())
+        return lower
 
     def is_plain(self, word: str) -> bool:
         """Whether a word without white space can be cut here; if not, only the library can tell."""
         plain = self._find and word.isprintable() and word.lower() == word and (word.isascii() or max(word) < PLAIN_END)
         return bool(plain) and not self._added_in(word)
 
+    def are_plain(self, words: list[str]) -> np.ndarray:
+        """``is_plain`` for many words; those of small ASCII letters and signs are found in one go."""
+        if not self._find or self._added_in("\n".join(words)):
+            return np.fromiter(map(self.is_plain, words), bool, len(words))
+        plain = pc.match_substring_regex(pa.array(words, pa.string()), SMALL_ASCII).to_numpy(zero_copy_only=False).copy()
+        others = np.flatnonzero(~plain)
+        plain[others] = [self.is_plain(words[i]) for i in others.tolist()]
+        return plain
+
     def plain_pieces(self, words: list[str]) -> list[str]:
         """Pieces of plain words in a row, with a line feed between words."""
         found = self._find("\n".join(words))

@@ -21,13 +21,13 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint
 PLACES = np.arange(4, dtype=np.uint8)
 
 #: Bytes of text that are cut into words at a time.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 12 << 20
 #: Bytes of ids that are packed or unpacked at a time.
 PACKED_BYTES = 2 << 20
 
@@ -79,6 +79,43 @@ def unpack(control: list[bytes], data: list[bytes], counts: np.ndarray) -> np.nd
     return values.reshape(-1).view("<u4")
 
 
+def taken(values: np.ndarray, counts: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists number ``index`` of lists with ``counts`` values each, and their counts."""
+    chosen = counts[index]
+    shift = (np.cumsum(counts) - counts)[index] - (np.cumsum(chosen) - chosen)
+    return values[np.arange(chosen.sum()) + np.repeat(shift, chosen)], chosen
+
+
+class KnownIds:
+    """Ids of strings, each distinct one encoded once; forgotten when full, so memory stays bounded.
+
+    ``encode`` turns a list of strings into all their ids in a row and each one's number of ids.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], kind: np.dtype):
+        self._encode, self._kind = encode, kind
+        self._forget()
+
+    def _forget(self) -> None:
+        self._places: dict[str, int] = {}
+        self._ids, self._counts = np.zeros(0, self._kind), np.zeros(0, np.int64)
+
+    def __call__(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        coded = strings.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        if len(self._places) + len(distinct) > 2 * REMEMBERED_WORDS:
+            self._forget()
+        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            new = [distinct[i] for i in unknown.tolist()]
+            ids, counts = self._encode(new)
+            places[unknown] = np.arange(len(self._places), len(self._places) + len(new))
+            self._places.update(zip(new, places[unknown].tolist()))
+            self._ids, self._counts = np.r_[self._ids, ids], np.r_[self._counts, counts]
+        return taken(self._ids, self._counts, places[coded.indices.to_numpy()])
+
+
 @lru_cache(2)
 def library_encoder(definition: str) -> Callable[[list[str | None]], list[np.ndarray]]:
     """Texts to arrays of ids with the tokenizers library.
@@ -91,45 +128,47 @@ def library_encoder(definition: str) -> Callable[[list[str | None]], list[np.nda
     library.no_truncation()
     library.no_padding()
     kind = np.dtype("<u2" if library.get_vocab_size() <= 1 << 16 else "<u4")
+    # Encodes pieces that are cut already.
+    bare = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
+    cutter = PieceCutter(definition)
+
+    def ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), kind), np.fromiter(map(len, found), np.int64, len(found))
+
+    def word_ids(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = cutter.are_plain(words)
+        other_ids, other_counts = ids(library, list(compress(words, ~plain)))
+        if not plain.any():
+            return other_ids, other_counts
+        pieces = pa.array([*cutter.plain_pieces(list(compress(words, plain))), "\n"])
+        found, counts = pieces_known(pieces)
+        ends = np.cumsum(counts)[pc.equal(pieces, "\n").to_numpy(zero_copy_only=False)]
+        order = np.empty(len(words), np.int64)
+        order[np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)]] = np.arange(len(words))
+        return taken(np.r_[found, other_ids], np.r_[np.diff(ends, prepend=0), other_counts], order)
+
+    def piece_ids(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return ids(bare, ["" if piece == "\n" else piece for piece in pieces])  # a line feed only ends a word
 
-    def ids(chunks: list[bytes]) -> list[bytes]:
-        texts = [chunk.decode("utf-8") for chunk in chunks]
-        return [np.array(e.ids, kind).tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+    pieces_known, words_known = KnownIds(piece_ids, kind), KnownIds(word_ids, kind)
+
+    def cut_at(values: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        ends = np.cumsum(counts)
+        return [values[i:j] for i, j in zip((ends - counts).tolist(), ends.tolist())]
 
     def whole(texts: list[str | None]) -> list[np.ndarray]:
-        return [np.frombuffer(i, kind) for i in ids([text_bytes(t) for t in texts])]
+        return cut_at(*ids(library, [text_bytes(t).decode("utf-8") for t in texts]))
 
-    cutter = PieceCutter(definition)
-    # Encodes pieces that are cut already.
-    bare = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
-    known: dict[bytes, bytes] = {}
-    known_pieces: dict[str, bytes] = {}
-
-    def learn(words: list[bytes]) -> None:
-        """Put new words into ``known``, each distinct piece of theirs encoded once."""
-        texts = [word.decode("utf-8") for word in words]
-        plain = list(map(cutter.is_plain, texts))
-        others = [word for word, p in zip(words, plain) if not p]
-        known.update(zip(others, ids(others)))
-        pieces = cutter.plain_pieces(list(compress(texts, plain))) if any(plain) else []
-        new = list(set(pieces) - known_pieces.keys() - {"\n"})
-        known_pieces.update(zip(new, [array(kind.char, e.ids).tobytes() for e in bare.encode_batch_fast(new)]))
-        ends = [i for i, piece in enumerate(pieces) if piece == "\n"] + [len(pieces)]
-        found = list(map(known_pieces.get, pieces))
-        known.update(zip(compress(words, plain), [b"".join(found[i:j]) for i, j in zip([0, *(e + 1 for e in ends)], ends)]))
-
-    def by_chunk(texts: list[str | None]) -> list[np.ndarray]:
-        cut = [cutter.words(text_bytes(t)) for t in texts]
-        found = set(chain.from_iterable(cut))
-        if len(known) + len(found) > 2 * REMEMBERED_WORDS:
-            known.clear()
-            known_pieces.clear()
-        learn(list(found - known.keys()))
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), kind) for words in cut]
+    def by_word(texts: list[str | None]) -> list[np.ndarray]:
+        words = pc.ascii_split_whitespace(binaries([cutter.in_lower_case(text_bytes(t)) for t in texts]).view(pa.string()))
+        values, counts = words_known(words.flatten())
+        ends = np.r_[0, np.cumsum(counts)][words.offsets.to_numpy()]
+        return cut_at(values, np.diff(ends))
 
     plain = not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in json.loads(definition)["added_tokens"])
-    both, one, other, spaced = ids([b"a b", b"a", b"b", b" a\n"])
-    return by_chunk if plain and both == one + other and spaced == one else whole
+    both, one, other, spaced = [i.tolist() for i in whole(["a b", "a", "b", " a\n"])]
+    return by_word if plain and both == one + other and spaced == one else whole
 
 
 def encode(documents: DataFrame, definition: str, end_id: int | None) -> DataFrame:
