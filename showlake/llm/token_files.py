@@ -42,7 +42,7 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint
 PLACES = np.arange(4, dtype=np.uint8)
 
 #: Bytes of text that are cut into words at a time.
-ENCODED_BYTES = 12 << 20
+ENCODED_BYTES = 4 << 20
 #: Bytes of ids that are packed or unpacked at a time.
 PACKED_BYTES = 2 << 20
 
@@ -103,7 +103,7 @@ class KnownIds:
     def __call__(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         coded = strings.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
-        if len(self._places) + len(distinct) > 2 * REMEMBERED_WORDS:
+        if len(self._places) + len(distinct) > REMEMBERED_WORDS:
             self._forget()
         places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
         unknown = np.flatnonzero(places < 0)
