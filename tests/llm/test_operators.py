@@ -174,6 +174,14 @@ def test_token_files(spark, docs, texts, definition, library, tmp_path):
         start += len(ids)
 
 
+def test_ids_stay_right_when_known_words_are_forgotten(texts, definition, library, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 40)
+    encoder = token_files.library_encoder.__wrapped__(definition)
+    for some in (list(texts.values())[i : i + 3] for i in range(0, len(texts), 3)):
+        wanted = [library.encode(t or "", add_special_tokens=False).ids for t in some]
+        assert [ids.tolist() for ids in encoder(some)] == wanted
+
+
 def test_capitals_under_combining_marks(definition, library):
     """Made-up words: the mark joins the small letter into one character, but not the capital."""
     texts = ["J\u030c H\u0331alav", "plain T\u0308 W\u030a Y\u030a", "j\u030c PLAIN \u00c9"]
