@@ -12,6 +12,8 @@ repeatable run over whatever the landing folder holds:
 * the refine date is the newest run date of the series documents;
 * a single-day job processes the run date with the most series documents (the
   earliest such date on ties);
+* old snapshots are retired 60 days before the refine date;
+* the people erased are the most credited director and the most credited guest;
 * the dashboard filter keeps seasons 1 to 3, and the drill-down opens the first
   season of the series with the most kept episodes.
 """
@@ -23,7 +25,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.operators import analytics, monitoring, people, star
+from showlake.operators import analytics, effects, monitoring, people, star
 from showlake.operators.flatten import (
     raw_actor_rows as _actor_rows_of,
     raw_episode_rows as _episode_rows_of,
@@ -40,7 +42,7 @@ from showlake.operators.snapshots import (
     restamp_processing_date as _restamp,
     stamp_processing_date as _stamp,
 )
-from showlake.plans import zones
+from showlake.plans import erasure, retention, zones
 from showlake.plans.history import (
     Documents,
     as_snapshots,
@@ -61,6 +63,7 @@ from showlake.sources.trusted import read_trusted as _read_trusted, write_truste
 from showlake.sources.views import register_views as _register_views
 
 DASHBOARD_SEASONS = (1, 2, 3)
+RETENTION = dt.timedelta(days=60)
 
 
 # Parameters derived from the documents ------------------------------------------
@@ -408,6 +411,39 @@ def incremental_star_merge(spark, landing):
     return zones.merged_fact(spark, lake)
 
 
+def retire_old_snapshots(spark, landing):
+    """The trusted history without old snapshots, except those that the star is built from."""
+    lake = _history_lake(spark, landing)
+    newest = refine_date(spark, landing)
+    if newest is not None:
+        retention.retire_old_snapshots(spark, lake, newest - RETENTION)
+    return _read_trusted(spark, zones.trusted_path(lake, "episodes"))
+
+
+def snapshot_change_feed(spark, landing):
+    """Each episode that a snapshot added, changed or removed, for copies of the lake elsewhere."""
+    lake = _history_lake(spark, landing)
+    zones.write_change_feed(spark, lake)
+    return zones.read_change_feed(spark, lake)
+
+
+def most_credited(spark: SparkSession, landing: str) -> list[str]:
+    """The director and the guest with the most credited episodes (the first by name on ties)."""
+    docs = _docs(spark, landing)
+    credits = people.credited_names(docs.episodes(), docs.detail_rows).where("name IS NOT NULL")
+    counted = credits.groupBy("directed", "name").count().groupBy("directed")
+    rows = counted.agg(F.min(F.struct(-F.col("count"), "name")).alias("first")).select("first.name").collect()
+    return sorted({r["name"] for r in rows})
+
+
+def erase_people(spark, landing):
+    """Every zone run, then two people taken out of all of them; returns the consolidated view."""
+    lake = new_work_dir(spark, "erase")
+    zones.backfill(spark, landing, lake)
+    erasure.erase_people(spark, landing, lake, most_credited(spark, landing), refine_date(spark, landing))
+    return star.full_view(zones.refined_star(spark, lake))
+
+
 def dashboard_refresh(spark, landing):
     """All zones end to end, views registered; returns the consolidated view."""
     from showlake.plans.dashboard import refresh
@@ -711,6 +747,17 @@ def people_directory(spark, landing):
     return people.directory(people.credited_names(docs.episodes(), docs.detail_rows))
 
 
+def weighted_episode_ranking(spark, landing):
+    """The catalogue's rated episodes, best first, by a rating that allows for vote counts."""
+    return analytics.weighted_episode_ranking(kept_documents(_indexed(spark, landing)).episodes())
+
+
+def adjusted_director_ratings(spark, landing):
+    """Directors' ratings with the level of the seasons they worked on taken out."""
+    episodes, _ = _kept(spark, landing)
+    return effects.adjusted_director_ratings(episodes)
+
+
 # Monitoring -----------------------------------------------------------------------
 
 def late_document_report(spark, landing):

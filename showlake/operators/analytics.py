@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showlake.functions.columns import episode_label, exact_mean
+from showlake.operators.keys import competition_ranks
 from showlake.operators.star import director_credits
 from showlake.schemas import EPISODE_KEY, SEASON_KEY
 
@@ -331,3 +332,22 @@ def guest_star_rating_lift(fact: DataFrame, cast: DataFrame) -> DataFrame:
         F.avg("_series_mean").alias("series_baseline"),
     )
     return stats.withColumn("lift", F.col("mean_rating") - F.col("series_baseline"))
+
+
+def weighted_episode_ranking(episodes: DataFrame, prior_votes: float = 100) -> DataFrame:
+    """All rated episodes ranked by a rating that allows for their number of votes.
+
+    ``episodes`` are trusted rows of one snapshot per series; those without rating or votes
+    aren't ranked. Each rating is drawn towards the mean of all, as if ``prior_votes`` more
+    people had voted that mean. Equal ratings share a rank and the ranks after them are skipped.
+    """
+    if prior_votes < 0:
+        raise ValueError("prior_votes must not be negative")
+    rated = episodes.where("vote_average IS NOT NULL AND vote_count > 0").select(
+        "series_id", "season", "episode_number", "title", "vote_average", "vote_count").checkpoint(eager=True)
+    mean = F.lit(rated.agg(exact_mean("vote_average")).first()[0])
+    # Written as a distance from the mean, so that episodes that must tie do so to the last bit.
+    share = F.col("vote_count") / (F.col("vote_count") + F.lit(float(prior_votes)))
+    weighted = rated.withColumn("weighted_rating", (mean + (F.col("vote_average") - mean) * share).cast("double"))
+    return weighted.join(competition_ranks(weighted, "weighted_rating", "rank"), "weighted_rating").select(
+        "rank", *rated.columns, "weighted_rating")

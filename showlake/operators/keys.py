@@ -38,3 +38,22 @@ def dense_ids(values: DataFrame, column: str, id_column: str, ranges: int | None
     return numbered.join(F.broadcast(offsets), "_range").select(
         column, (F.col("_offset") + F.col("_row") + 1).cast("int").alias(id_column)
     )
+
+
+def competition_ranks(values: DataFrame, column: str, rank_column: str, ranges: int | None = None) -> DataFrame:
+    """One row per distinct ``column`` value with its rank: 1 plus the number of rows with a greater value.
+
+    Rows are counted by value first, so a very frequent value is one row in its range.
+    """
+    greatest = F.col(column).desc()
+    counted = values.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    parts = counted.repartitionByRange(ranges, greatest) if ranges else counted.repartitionByRange(greatest)
+    placed = parts.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_range").agg(F.sum("_rows").alias("_size"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    greater = Window.partitionBy("_range").orderBy(greatest).rowsBetween(Window.unboundedPreceding, -1)
+    within = placed.withColumn("_greater", F.coalesce(F.sum("_rows").over(greater), F.lit(0)))
+    return within.join(F.broadcast(offsets), "_range").select(
+        column, (F.col("_offset") + F.col("_greater") + 1).alias(rank_column)
+    )

@@ -71,3 +71,36 @@ def directory(credits: DataFrame) -> DataFrame:
         F.count_distinct("series_id").alias("series"),
         F.count_distinct("name").alias("spellings"),
     )
+
+
+def name_digests(names: DataFrame) -> DataFrame:
+    """Each non-blank ``name`` with a digest that all spellings of a person share."""
+    spaced = names.select("name", single_spaced("name").alias("_person")).where("_person <> ''")
+    return composed(spaced, "_person").select("name", F.sha2("_person", 256).alias("digest"))
+
+
+def _credited(list_column: str) -> Column:
+    return F.coalesce(F.col(list_column)["name"], F.array().cast("array<string>"))
+
+
+def spellings(details: DataFrame, listed: DataFrame) -> Column:
+    """All spellings, in episode documents, of the people whose ``digest`` is in ``listed``.
+
+    The list is a scalar subquery: it grows with the people listed, not with the documents.
+    """
+    names = details.select(F.explode(F.array_distinct(F.concat(_credited("crew"), _credited("guest_stars")))).alias("name"))
+    found = name_digests(names.distinct()).join(listed, "digest", "left_semi")
+    return found.agg(F.collect_set("name")).scalar()
+
+
+def without_people(details: DataFrame, listed: DataFrame) -> DataFrame:
+    """Episode documents without the crew and guest credits of the people in ``listed``."""
+    kept = lambda credit: ~F.coalesce(F.array_contains("_gone", credit["name"]), F.lit(False))
+    marked = details.withColumn("_gone", spellings(details, listed))
+    return marked.withColumns({c: F.filter(c, kept) for c in ("crew", "guest_stars")}).drop("_gone")
+
+
+def dates_crediting(details: DataFrame, listed: DataFrame) -> DataFrame:
+    """Run dates with a document that credits someone in ``listed``."""
+    marked = details.withColumn("_gone", spellings(details, listed))
+    return marked.where(F.arrays_overlap(F.concat(_credited("crew"), _credited("guest_stars")), "_gone")).select("run_date").distinct()

@@ -7,26 +7,31 @@ Lake layout under ``lake``::
 
     raw/YYYY/MM/DD/{episodes,actors}/     JSON Lines, one folder per day
     trusted/{episodes,actors}/processing_date=YYYY-MM-DD/
-    refined/{fact_episodes,dim_*,quarantine,dim_episodes_history}/
+    refined/{fact_episodes,dim_*,quarantine,dim_episodes_history,snapshot_changes}/
     merged/{fact_episodes,dim_*,merges}/  incremental star (see merge_snapshots)
     dashboard/                            published data sets (see plans/dashboard.py)
+    erased_people/                        digests of names that no run may bring back
+    retiring/                             rows saved while old snapshots are dropped
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showlake.operators.flatten import raw_actor_rows, raw_episode_rows
+from showlake.operators.people import without_people
 from showlake.operators.snapshots import as_date, latest_dates, latest_snapshot
 from showlake.operators.star import build_dimensions, dim_series, fact_episodes, rejected_values, typed_columns, FACT_COLUMNS
-from showlake.operators.versions import episode_versions
+from showlake.operators.versions import episode_changes, episode_versions
 from showlake.plans.history import Documents, as_snapshots
-from showlake.schemas import PARTITION_COLUMN, RAW_SCHEMAS
+from showlake.schemas import PARTITION_COLUMN, RAW_SCHEMAS, SNAPSHOT_CHANGES
+from showlake.sources.erased import read_erased
 from showlake.sources.files import names_in
 from showlake.sources.raw import raw_day_path, read_raw_json, write_raw_days, write_raw_json
 from showlake.sources.refined import read_fact, read_star, table_path, write_dimensions, write_star
@@ -61,6 +66,12 @@ def document_run_dates(spark: SparkSession, landing: str, fmt: str = "parquet")
     return sorted(r["run_date"] for r in series.select("run_date").distinct().collect())
 
 
+def _documents(spark: SparkSession, landing: str, lake: str, run_date=None, fmt: str = "parquet") -> Documents:
+    """The landed documents, without the people erased from this lake."""
+    docs, erased = Documents.load(spark, landing, run_date, fmt), read_erased(spark, lake)
+    return docs if erased is None else replace(docs, detail_rows=without_people(docs.detail_rows, erased))
+
+
 # Raw zone ---------------------------------------------------------------------
 
 def run_raw(spark: SparkSession, landing: str, lake: str, run_date, fmt: str = "parquet") -> dict[str, str]:
@@ -69,7 +80,7 @@ def run_raw(spark: SparkSession, landing: str, lake: str, run_date, fmt: str = "
     Returns the two folders written. Both tables come from one persisted extraction.
     """
     d = as_date(run_date)
-    extracted = Documents.load(spark, landing, d, fmt).extraction().persist(StorageLevel.MEMORY_AND_DISK)
+    extracted = _documents(spark, landing, lake, d, fmt).extraction().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return {
             "episodes": write_raw_json(raw_episode_rows(extracted).drop("run_date"), raw_root(lake), "episodes", d),
@@ -113,7 +124,7 @@ def backfill(
     dynamic partition overwrite (only those dates are replaced); dates that yield no rows
     get their partition emptied explicitly. Returns the dates processed.
     """
-    docs = Documents.load(spark, landing, fmt=fmt)
+    docs = _documents(spark, landing, lake, fmt=fmt)
     if run_dates is None:
         dates = sorted(r["run_date"] for r in docs.series_rows.select("run_date").distinct().collect())
     else:
@@ -204,6 +215,26 @@ def write_episode_history(spark: SparkSession, lake: str) -> str:
     return write_dimensions({"dim_episodes_history": episode_versions(episodes)}, refined_root(lake))["dim_episodes_history"]
 
 
+def write_change_feed(spark: SparkSession, lake: str) -> str:
+    """Write ``snapshot_changes``: each episode that a snapshot added, changed or removed.
+
+    The table is partitioned by ``changed_on``, so that a copy of the lake elsewhere reads only
+    the days it lacks. It comes from all trusted snapshots and replaces the earlier table.
+    """
+    path = table_path(refined_root(lake), "snapshot_changes")
+    changes = episode_changes(read_trusted(spark, trusted_path(lake, "episodes")))
+    # Clustered as the trusted tables are, so that each task writes files for few days.
+    clustered = changes.repartitionByRange("changed_on", *CLUSTER_KEY)
+    clustered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("changed_on").parquet(path)
+    return path
+
+
+def read_change_feed(spark: SparkSession, lake: str) -> DataFrame:
+    """The change feed; with its declared schema, as a feed without rows has no files."""
+    return spark.read.schema(SNAPSHOT_CHANGES).parquet(table_path(refined_root(lake), "snapshot_changes")).select(
+        *SNAPSHOT_CHANGES.fieldNames())
+
+
 def refined_star(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
     return read_star(spark, refined_root(lake))
 

@@ -118,6 +118,10 @@ FACT_EPISODES = _struct(
     ("processing_date", DATE),
 )
 
+SNAPSHOT_CHANGES = T.StructType([
+    *RAW_EPISODES.fields[:3], T.StructField("changed_on", DATE), T.StructField("change", STRING), *RAW_EPISODES.fields[3:],
+])
+
 DIMENSION_NAMES = ("dim_seasons", "dim_episodes", "dim_cast", "dim_directors", "dim_dates")
 STAR_NAMES = ("fact_episodes",) + DIMENSION_NAMES
 FULL_VIEW_NAME = "full_view"
