@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from itertools import product
 
 from showlake import jobs
-from tests.fixtures import documents, write_landing
+from tests.fixtures import RUN, documents, write_landing
 
 
 def test_actor_ids_follow_binary_order(spark, golden):
@@ -49,6 +51,29 @@ def test_full_view_fans_out_per_credit(spark, golden):
     assert len(no_cast) == 1 and no_cast[0].actor is None and no_cast[0].actor_id is None
 
 
+def test_view_of_all_snapshots_multiplies_what_changed(spark, tmp_path):
+    """Two fetches of two made-up episodes; the first episode changes, the second does not."""
+    ana, zoe, ivo = ("Ana", "Director"), ("Zoe", "Guard"), ("Ivo", "Smith")
+    same = (1, 2, "Same", 6.0, 5, None, [], [])
+    before = [(1, 1, "Old", 7.0, 10, "2021-01-03", [ana], [zoe]), same]
+    after = [(1, 1, "New", 8.0, 20, "2021-01-03", [ana], [zoe, ivo]), same]
+    newest = RUN + dt.timedelta(days=1)
+    path = write_landing(
+        spark, str(tmp_path), documents(episodes=before, seasons=1), documents(episodes=after, run_date=newest, seasons=1)
+    )
+    got = Counter(tuple(r) for r in jobs.full_view_all_snapshots(spark, path).collect())
+
+    aired = dt.date(2021, 1, 3)
+    changed = Counter(
+        (1, "1x1", 1, 1, *rated, newest, total, title, aired, *credit, 2, "Ana")
+        for rated, total, title, credit in product(
+            [(7.0, 10), (8.0, 20)], [15, 25], ["Old", "New"], [(1, "Ivo", "Smith"), (2, "Zoe", "Guard")]
+        )
+    )
+    unchanged = {(1, "1x2", 1, 2, 6.0, 5, newest, total, "Same", None, None, None, None, 1, ""): 2 for total in (15, 25)}
+    assert got == changed + Counter(unchanged)
+
+
 def test_director_lookup_misses_codirected(spark, golden):
     got = {(r.season_id, r.episode_number): r.director_name for r in jobs.join_directors(spark, golden).collect()}
     assert got[(1, 2)] is None
