@@ -265,6 +265,15 @@ def test_toxic_words_are_learned(spark):
     assert scored[5000] == scored[5001] and scored[5000][0] < toxicity.SCORE_LIMIT
 
 
+def test_every_label_is_learned_from(spark):
+    """Made-up labels of 9,000 documents: the last 500 by hashed doc_id are toxic, with an invented word."""
+    ids = spark.range(9000).orderBy(F.xxhash64("id"), "id").toPandas()["id"].tolist()
+    rows = [(i, f"p{i % 7} p{i % 11} " + ("grubbix" if n >= 8500 else "fine"), "en", int(n >= 8500)) for n, i in enumerate(ids)]
+    all_docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    scored = _by_id(toxicity.score(all_docs, toxicity.fit(all_docs, all_docs)), "score")
+    assert all((scored[i][0] >= toxicity.SCORE_LIMIT) == bool(y) for i, _, _, y in rows)
+
+
 def test_perspectives(spark):
     """Made-up chat of two people, with a repeated and an unnumbered message."""
     said = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, None, None, "?")]
