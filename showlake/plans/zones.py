@@ -134,7 +134,8 @@ def backfill(
     if not dates:
         return []
 
-    extracted = docs.extraction().persist(StorageLevel.MEMORY_AND_DISK)
+    # Clustered once for all tables, so that tasks write files for few dates each.
+    extracted = docs.extraction().repartitionByRange("run_date", *CLUSTER_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {
             r["run_date"]: (r["episodes"], r["actors"])
@@ -144,10 +145,9 @@ def backfill(
         }
         if raw_folders:
             for table, rows in (("episodes", raw_episode_rows(extracted)), ("actors", raw_actor_rows(extracted))):
-                # Clustered as in the trusted tables, so that tasks write files for few dates each.
-                write_raw_days(rows.repartitionByRange("run_date", *CLUSTER_KEY), raw_root(lake), table, dates, threads)
-        write_trusted(as_snapshots(raw_episode_rows(extracted)), trusted_path(lake, "episodes"), cluster_by=CLUSTER_KEY)
-        write_trusted(as_snapshots(raw_actor_rows(extracted)), trusted_path(lake, "actors"), cluster_by=CLUSTER_KEY)
+                write_raw_days(rows, raw_root(lake), table, dates, threads)
+        write_trusted(as_snapshots(raw_episode_rows(extracted)), trusted_path(lake, "episodes"))
+        write_trusted(as_snapshots(raw_actor_rows(extracted)), trusted_path(lake, "actors"))
     finally:
         extracted.unpersist()
 

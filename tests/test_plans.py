@@ -65,3 +65,12 @@ def test_details_are_read_without_unused_fields(spark, small):
         spark.conf.set(key, before)
     assert "crew:array<struct<name:string,job:string>>" in plan
     assert "guest_stars:array<struct<name:string,character:string>>" in plan
+
+
+def test_details_are_dealt_out_before_they_are_sorted(spark, small):
+    from showlake.plans.history import Documents
+
+    plan = _plan(Documents.load(spark, small).extraction()).splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "episode_docs" in line)
+    shuffle = max(i for i, line in enumerate(plan[:scan]) if "Exchange" in line)
+    assert not any("Sort" in line for line in plan[shuffle:scan])
