@@ -11,6 +11,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showlake.operators.snapshots import as_date
@@ -35,33 +36,34 @@ def write_raw_json(df: DataFrame, root: str, table: str, run_date: dt.date | str
 def write_raw_days(df: DataFrame, root: str, table: str, run_dates: list[dt.date], threads: int = 8) -> None:
     """Write many days of a raw table from rows carrying ``run_date``; every day gets its folder.
 
-    One job writes all rows to a staging folder under ``root``, a subfolder for each day;
-    what a killed run left there is replaced.
-    Days without an earlier folder get theirs by a rename, so a first load needs no more
-    jobs for more days. Days written before are replaced from the staged rows, a job each.
+    One job writes the rows of all new days to a staging folder under ``root``, a subfolder
+    for each day; what a killed run left there is replaced. The days get their folders by a
+    rename, so a first load needs no more jobs for more days. Days written before are
+    replaced straight from ``df``, a job each: callers should persist it.
     """
     spark, schema = df.sparkSession, RAW_SCHEMAS[table]
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     staging = f"{root.rstrip('/')}/_staging-{table}"
     files = hadoop.Path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    earlier = {d for d in run_dates if files.exists(hadoop.Path(raw_day_path(root, table, d)))}
+
     def place(run_date: dt.date) -> None:
-        staged = f"{staging}/run_date={run_date.isoformat()}"
-        source, target = hadoop.Path(staged), hadoop.Path(raw_day_path(root, table, run_date))
-        has_rows = files.exists(source)
-        if files.exists(target):
-            rows = read_raw_json(spark, staged, schema) if has_rows else spark.createDataFrame([], schema)
-            write_raw_json(rows, root, table, run_date)
-        elif has_rows:
+        source = hadoop.Path(f"{staging}/run_date={run_date.isoformat()}")
+        target = hadoop.Path(raw_day_path(root, table, run_date))
+        if run_date in earlier:
+            write_raw_json(df.where(F.col("run_date") == F.lit(run_date)), root, table, run_date)
+        elif files.exists(source):
             files.mkdirs(target.getParent())
             if not files.rename(source, target):
-                raise OSError(f"could not move {staged} to {target}")
+                raise OSError(f"could not move {source} to {target}")
         else:
             files.mkdirs(target)
 
     try:
-        df.select(*schema.fieldNames(), "run_date").write.mode("overwrite").option(
-            "partitionOverwriteMode", "static").partitionBy("run_date").options(**JSON_OPTIONS).json(staging)
+        if new := [d for d in run_dates if d not in earlier]:
+            df.where(F.col("run_date").isin(new)).select(*schema.fieldNames(), "run_date").write.mode("overwrite").option(
+                "partitionOverwriteMode", "static").partitionBy("run_date").options(**JSON_OPTIONS).json(staging)
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
             list(pool.map(place, run_dates))
     finally:

@@ -139,6 +139,20 @@ def test_first_backfill_runs_as_many_jobs_for_more_days(spark, tmp_path):
     assert jobs(12) <= jobs(2) + 2
 
 
+def test_days_written_before_are_replaced_without_staging(spark, tmp_path, monkeypatch):
+    from showlake.sources import raw
+
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    schema = "series_id long, season long, episode_number long, actor string, character string, run_date date"
+    rows = lambda actor: spark.createDataFrame([(1, 1, 1, actor, None, d) for d in days[:2]], schema)
+    raw.write_raw_days(rows("Ann"), str(tmp_path), "actors", days)
+    with monkeypatch.context() as patched:
+        patched.setattr(raw, "read_raw_json", None)  # nothing is read back to be written again
+        raw.write_raw_days(rows("Bob"), str(tmp_path), "actors", days)
+    found = [[r.actor for r in raw.read_raw_json(spark, raw.raw_day_path(str(tmp_path), "actors", d), "actors").collect()] for d in days]
+    assert found == [["Bob"], ["Bob"], []]
+
+
 def test_merge_is_order_independent(spark, tmp_path):
     landing = write_landing(spark, str(tmp_path / "landing"), documents(), _second_snapshot())
     lake = str(tmp_path / "lake")
