@@ -188,7 +188,7 @@ def _averaged_round(shards: DataFrame, p: dict[str, np.ndarray], balance: float,
 def _lists(column: pa.Array) -> list[np.ndarray]:
     """An Arrow column of number lists as arrays."""
     ends = column.offsets.to_numpy()
-    return np.split(column.flatten().to_numpy(), ends[1:-1] - ends[0])
+    return np.split(column.flatten().to_numpy(), ends[1:-1] - ends[0]) if len(column) else []
 
 
 def labelled_words(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
