@@ -27,8 +27,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showlake.llm.staging import stored, unused
-from showlake.llm.words import Remembered, small_slices, text_bytes
+from showlake.llm.staging import unused
+from showlake.llm.words import Remembered, binaries, small_slices, text_bytes
 
 SCORE_LIMIT = 0.3
 WIDTHS = (1, 2, 3)
@@ -36,6 +36,10 @@ FILTERS = 8
 SIZE = 12
 #: Most embeddings that a network has; words that share a bucket share one.
 BUCKETS = 1 << 17
+#: Bits in which the labelled documents' ids are marked; a power of two.
+ID_BITS = 1 << 25
+#: Embeddings whose copies are averaged together.
+BLOCK = 256
 #: Labelled documents in a shard, about.
 SHARD_ROWS = 5000
 #: A word has an embedding if so many labelled documents contain its bucket.
@@ -154,33 +158,47 @@ def _train(p: dict[str, np.ndarray], texts: list[np.ndarray], labels: np.ndarray
     return changed
 
 
-def _averaged_round(shards: DataFrame, p: dict[str, np.ndarray], balance: float, number: int) -> dict[str, np.ndarray]:
-    """Train on every shard from ``p``; each parameter becomes the mean of the copies that changed it."""
+def _averaged_round(
+    shards: DataFrame, known: np.ndarray, p: dict[str, np.ndarray], balance: float, number: int
+) -> dict[str, np.ndarray]:
+    """Train on every shard from ``p``; each parameter becomes the mean of the copies that changed it.
+
+    Copies travel in blocks of rows, as the numbers of the rows and their values.
+    """
     others = [k for k in p if k != "e"]
     sizes = np.cumsum([p[k].size for k in others])
     lines = -(-int(sizes[-1]) // SIZE)  # the other parameters, cut into rows as long as an embedding
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, labels = [], []
+        row, texts, labels = _rows_of(known), [], []
         for batch in batches:
-            texts += _lists(batch.column("words"))
+            texts += [row[w] for w in _lists(batch.column("words"))]
             labels += batch.column("label").to_pylist()
         if texts:
             own = {k: x.copy() for k, x in p.items()}
             changed = np.flatnonzero(_train(own, texts, np.array(labels, np.float32), balance, number))
             rest = np.resize(np.concatenate([own[k].ravel() for k in others]), (lines, SIZE))
-            rows = np.r_[-1 - np.arange(lines), changed].astype(np.int32)
-            values = np.vstack([rest, own["e"][changed]])
-            yield pa.RecordBatch.from_arrays([pa.array(rows), *map(pa.array, values.T.astype(np.float64))], ["row", *columns])
-
-    columns = [f"v{i}" for i in range(SIZE)]
-    copies = shards.mapInArrow(run, "row int, " + ", ".join(f"{c} double" for c in columns))
-    means = copies.groupBy("row").agg(*(F.avg(c).alias(c) for c in columns)).toArrow()
-    rows = means.column("row").to_numpy()
-    values = np.column_stack([means.column(c).to_numpy() for c in columns]).astype(np.float32)
+            rows = np.r_[np.arange(-lines, 0), changed].astype("<i4")
+            values = np.vstack([rest, own["e"][changed]]).astype("<f4")
+            blocks, starts = np.unique(rows // BLOCK, return_index=True)
+            cut = [[part.tobytes() for part in np.split(x, starts[1:])] for x in (rows, values)]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks), *map(binaries, cut)], ["block", "rows", "values"])
+
+    def mean(copies: pa.Table) -> pa.Table:
+        rows, values = (b"".join(copies.column(c).to_pylist()) for c in ("rows", "values"))
+        found, at, count = np.unique(np.frombuffer(rows, "<i4"), return_inverse=True, return_counts=True)
+        sums = np.zeros((len(found), SIZE))
+        np.add.at(sums, at, np.frombuffer(values, "<f4").reshape(-1, SIZE))
+        means = (sums / count[:, None]).astype("<f4")
+        return pa.table({"rows": binaries([found.tobytes()]), "values": binaries([means.tobytes()])})
+
+    copies = shards.mapInArrow(run, "block int, rows binary, values binary")
+    means = copies.groupBy("block").applyInArrow(mean, "rows binary, values binary").toArrow()
+    rows = np.frombuffer(b"".join(means.column("rows").to_pylist()), "<i4")
+    values = np.frombuffer(b"".join(means.column("values").to_pylist()), "<f4").reshape(-1, SIZE)
     embeddings, rest = p["e"].copy(), np.zeros((lines, SIZE), np.float32)
     embeddings[rows[rows >= 0]] = values[rows >= 0]
-    rest[-1 - rows[rows < 0]] = values[rows < 0]
+    rest[rows[rows < 0]] = values[rows < 0]
     parts = np.split(rest.ravel()[: sizes[-1]], sizes[:-1])
     return {"e": embeddings} | {k: x.reshape(p[k].shape) for k, x in zip(others, parts)}
 
@@ -191,69 +209,84 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
     return np.split(column.flatten().to_numpy(), ends[1:-1] - ends[0]) if len(column) else []
 
 
-def labelled_words(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Every labelled document: (doc_id, label, lang, words), words as buckets."""
-    marked = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label is not null")
-    texts = documents.select("doc_id", "text", "lang").join(marked, "doc_id").select("doc_id", "label", "lang", "text")
+def _rows_of(known: np.ndarray) -> np.ndarray:
+    """The embedding row of every bucket, 0 for those without one."""
+    row = np.zeros(BUCKETS, np.int32)
+    row[known] = np.arange(1, len(known) + 1)
+    return row
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches):
-            split = (text_bytes(t).split() for t in batch.column("text").to_pylist())
-            words = [np.fromiter(map(_buckets.__getitem__, w), np.int32, len(w)) for w in split]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(words, pa.list_(pa.int32()))], ["doc_id", "label", "lang", "words"])
 
-    return texts.mapInArrow(run, "doc_id bigint, label int, lang string, words array<int>")
+def _mostly_labelled(documents: DataFrame, marked: DataFrame) -> DataFrame:
+    """The labelled documents and few others, found without moving any text.
+
+    Every labelled id sets a bit, chosen by its hash, and only documents whose bit is set
+    stay. The bits are sent to all tasks; they take the same room for any number of labels.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    bits = marked.select(place.alias("_place")).groupBy(F.expr("_place div 64").alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(_place % 64))")).alias("_bits"))
+    is_set = F.expr("_place div 64 = _word and bit_get(_bits, int(_place % 64)) = 1")
+    return documents.withColumn("_place", place).join(F.broadcast(bits), is_set, "left_semi").drop("_place")
 
 
-def _as_rows(examples: DataFrame, known: np.ndarray) -> DataFrame:
-    """The examples with embedding rows in place of buckets, 0 for those without one."""
+def labelled_words(documents: DataFrame, marked: DataFrame, shards: int) -> DataFrame:
+    """Every document in ``marked``: (doc_id, label, lang, words), words as buckets, dealt into shards."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = np.zeros(BUCKETS, np.int32)
-        row[known] = np.arange(1, len(known) + 1)
-        for batch in batches:
-            words = pa.array([row[w] for w in _lists(batch.column("words"))], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], words], batch.schema.names)
+        for batch in small_slices(batches):
+            split = (text_bytes(t).split() for t in batch.column("text").to_pylist())
+            words = [np.fromiter(map(_buckets.__getitem__, w), np.int32, len(w)) for w in split]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(words, pa.list_(pa.int32()))], ["doc_id", "lang", "words"])
 
-    return examples.select("doc_id", "label", "lang", "words").mapInArrow(run, "doc_id bigint, label int, lang string, words array<int>")
+    texts = _mostly_labelled(documents.select("doc_id", "lang", "text"), marked)
+    words = texts.mapInArrow(run, "doc_id bigint, lang string, words array<int>")
+    # Texts and labels are dealt out together, so the words are moved only once and the shards stay.
+    both = words.select("doc_id", F.struct("lang", "words").alias("text"), F.lit(None).cast("int").alias("label")).unionByName(
+        marked, allowMissingColumns=True)
+    met = both.repartition(shards, "doc_id").groupBy("doc_id").agg(
+        F.collect_list("text").alias("texts"), F.collect_list("label").alias("labels"))
+    pairs = met.select("doc_id", "texts", F.explode("labels").alias("label")).select("doc_id", "label", F.inline("texts"))
+    return pairs.sortWithinPartitions("doc_id", "label", "words")
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", shard_rows: int = SHARD_ROWS) -> Network:
     """Train on all labelled documents; a fifth of them sets the limits instead."""
-    examples = stored(labelled_words(documents, labels, label), "labelled-words")
+    documents = documents.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    marked = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(label).cast("int").alias("label")).where(
+        "doc_id is not null and label is not null")
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    counts = {(r["apart"], r["label"]): r["count"] for r in examples.groupBy(apart.alias("apart"), "label").count().collect()}
+    found = documents.select("doc_id").join(marked, "doc_id").groupBy(apart.alias("apart"), "label").count()
+    counts = {(r["apart"], r["label"]): r["count"] for r in found.collect()}
     if len({y for _, y in counts}) < 2:
         return Network()
-    if len(counts) == 4:
-        training, judged = examples.where(~apart), examples.where(apart)
+    split = len(counts) == 4
+    if split:
         counts = {(a, y): n for (a, y), n in counts.items() if not a}
-    else:
-        training = judged = examples
     toxic = sum(n for (_, y), n in counts.items() if y)
     rows = sum(counts.values())
 
+    # Checkpointed, so that every round sees the same shards.
+    examples = labelled_words(documents, marked, math.ceil(rows / shard_rows)).checkpoint(eager=True)
+    training, judged = (examples.where(~apart), examples.where(apart)) if split else (examples, examples)
     found = training.select(F.explode(F.array_distinct("words")).alias("bucket")).groupBy("bucket").count()
     known = np.sort(found.where(F.col("count") >= LEAST_DOCUMENTS).select("bucket").toArrow().column(0).to_numpy())
-    dealt = _as_rows(training, known).repartition(math.ceil(rows / shard_rows), "doc_id").sortWithinPartitions("doc_id", "label", "words")
-    # Checkpointed, so that every round sees the same shards.
-    shards = dealt.select("label", "words").checkpoint(eager=True)
+    shards = training.select("label", "words")
     p, balance = _start(len(known)), math.sqrt(max(1.0, (rows - toxic) / toxic))
     for number in range(ROUNDS):
-        p = _averaged_round(shards, p, balance, number)
+        p = _averaged_round(shards, known, p, balance, number)
     network = Network(
         {int(b): i + 1 for i, b in enumerate(known)}, p["e"], {w: p[f"f{w}"] for w in WIDTHS}, {w: p[f"b{w}"] for w in WIDTHS},
         p["v"], float(p["c"][0]),
     )
-    _set_limits(network, _as_rows(judged, known))
+    _set_limits(network, judged, known)
     return network
 
 
-def _set_limits(network: Network, judged: DataFrame) -> None:
+def _set_limits(network: Network, judged: DataFrame, known: np.ndarray) -> None:
     """Shift the scores so that SCORE_LIMIT separates best, then find each language's own limit."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = _rows_of(known)
         for batch in batches:
-            logits = np.array([_logit(network, t) for t in _lists(batch.column("words"))])
+            logits = np.array([_logit(network, row[w]) for w in _lists(batch.column("words"))])
             steps = pa.array(np.round(logits / STEP).astype(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("label"), steps], ["lang", "label", "step"])
 

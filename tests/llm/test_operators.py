@@ -251,6 +251,18 @@ def test_stages_keep_columns_with_their_own_names(spark):
         assert kept.columns == rows.columns and set(kept.collect()) == set(rows.collect())
 
 
+def test_training_moves_few_documents_without_labels(spark):
+    """Made-up ids: every labelled document stays, of 20,000 others hardly any."""
+    all_docs = spark.range(-100, 20_100).selectExpr("id as doc_id", "'a b' as text", "'en' as lang")
+    marked = all_docs.where("doc_id % 200 = 0").selectExpr("doc_id", "1 as label")
+    moved = {r["doc_id"] for r in toxicity._mostly_labelled(all_docs, marked).collect()}
+    wanted = set(range(0, 20_100, 200))
+    assert wanted <= moved and len(moved) < 2 * len(wanted)
+    for shards in (1, 7):
+        dealt = toxicity.labelled_words(all_docs, marked, shards).checkpoint()
+        assert {r["doc_id"] for r in dealt.collect()} == wanted and dealt.rdd.getNumPartitions() == shards
+
+
 def test_toxic_words_are_learned(spark):
     """Made-up labels: documents with one of two invented words are toxic."""
     rng = random.Random(3)
