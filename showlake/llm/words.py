@@ -6,6 +6,7 @@ form feed, carriage return), which is how ``bytes.split()`` cuts.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,7 +15,10 @@ import pyarrow.compute as pc
 import xxhash
 
 REMEMBERED_WORDS = 1 << 19
-SLICE_BYTES = 16 << 20
+#: New words are counted in steps of so many; a function that met none for IDLE_STEPS steps forgets all.
+STEP_WORDS = 4096
+IDLE_STEPS = 32
+SLICE_BYTES = 4 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 #: Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
@@ -23,19 +27,37 @@ PLAIN = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).
 
 
 class Remembered(dict):
-    """Results of a function by word; forgotten when full, so memory stays bounded."""
+    """Results of a function by word; forgotten when full, so memory stays bounded.
+
+    A worker process runs tasks of many kinds, one after another. While one kind meets new
+    words, those that only an earlier kind asked for are forgotten.
+    """
+
+    __hash__ = object.__hash__
+    _all: weakref.WeakSet[Remembered] = weakref.WeakSet()
+    _steps = 0
 
     def __init__(self, compute: Callable[[bytes], object], limit: int = REMEMBERED_WORDS):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.latest = compute, limit, Remembered._steps
+        self._all.add(self)
 
     def __missing__(self, word: bytes):
         value = self.compute(word)
         if len(self) >= self.limit:
             self.clear()
         self[word] = value
+        if len(self) % STEP_WORDS == 0:
+            self._forget_idle()
         return value
 
+    def _forget_idle(self) -> None:
+        Remembered._steps += 1
+        self.latest = Remembered._steps
+        for other in list(self._all):
+            if self.latest - other.latest > IDLE_STEPS:
+                other.clear()
+
 
 _hashes = Remembered(xxhash.xxh3_64_intdigest)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from showlake.llm import (
-    bpe, exact_dedup, mixing, near_duplicates, perspectives, quality, queries, repeated_passages, token_counts, token_files, toxicity,
+    bpe, exact_dedup, mixing, near_duplicates, perspectives, quality, queries, repeated_passages, token_counts, token_files, toxicity, words,
 )
 from tests.llm import brute
 
@@ -263,6 +263,15 @@ def test_training_moves_few_documents_without_labels(spark):
         assert {r["doc_id"] for r in dealt.collect()} == wanted and dealt.rdd.getNumPartitions() == shards
 
 
+def test_words_of_earlier_tasks_are_forgotten(monkeypatch):
+    monkeypatch.setattr(words, "STEP_WORDS", 10)
+    earlier, first, second = (words.Remembered(len) for _ in range(3))
+    assert earlier[b"word"] == 4
+    for i in range(500):
+        assert first[b"%d" % i] == second[b"%d" % i] == len(str(i))
+    assert not earlier and len(first) == len(second) == 500
+
+
 def test_toxic_words_are_learned(spark):
     """Made-up labels: documents with one of two invented words are toxic."""
     rng = random.Random(3)
