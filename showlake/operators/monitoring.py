@@ -31,13 +31,19 @@ def landing_report(docs: DataFrame, table_name: str, keys: list[str]) -> DataFra
 def unmatched_episode_documents(episodes: DataFrame, details: DataFrame) -> DataFrame:
     """Listed episodes without a detail document ('missing') and detail documents of
     episodes no regular season lists ('unlisted'), keyed by episode and run date."""
-    listed = episodes.select(*EPISODE_RUN_KEY)
+    listed = episodes.select(*EPISODE_RUN_KEY, F.lit(1).alias("listed"), F.lit(0).alias("detailed"))
     detailed = details.select(
-        "series_id", F.col("season_number").alias("season"), "episode_number", "run_date"
-    ).distinct()
-    missing = listed.join(detailed, EPISODE_RUN_KEY, "left_anti").withColumn("reason", F.lit("missing"))
-    unlisted = detailed.join(listed, EPISODE_RUN_KEY, "left_anti").withColumn("reason", F.lit("unlisted"))
-    return missing.unionByName(unlisted)
+        "series_id", F.col("season_number").alias("season"), "episode_number", "run_date",
+        F.lit(0).alias("listed"), F.lit(1).alias("detailed"),
+    )
+    # One grouping of both sides keeps no rows to be sorted or joined. Keys with a null match nothing.
+    met = listed.unionByName(detailed).groupBy(*EPISODE_RUN_KEY).agg(
+        F.sum("listed").cast("int").alias("listed"), F.max("detailed").alias("detailed"))
+    unknown = F.concat(*(F.col(c).cast("string") for c in EPISODE_RUN_KEY)).isNull()
+    missing = F.when(unknown | (F.col("detailed") == 0), F.col("listed")).otherwise(0)
+    unlisted = F.when(unknown | (F.col("listed") == 0), F.col("detailed")).otherwise(0)
+    reasons = F.concat(F.array_repeat(F.lit("missing"), missing), F.array_repeat(F.lit("unlisted"), unlisted))
+    return met.select(*EPISODE_RUN_KEY, F.explode(reasons).alias("reason"))
 
 
 def series_snapshot_history(series: DataFrame, episodes: DataFrame) -> DataFrame:

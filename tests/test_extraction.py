@@ -104,3 +104,16 @@ def test_unmatched_documents(spark, tmp_path):
     path = write_landing(spark, str(tmp_path), documents(skip_details={(1, 3)}))
     got = sorted((r.season, r.episode_number, r.reason) for r in jobs.unmatched_episode_documents(spark, path).collect())
     assert got == [(0, 1, "unlisted"), (1, 3, "missing")]
+
+
+def test_unmatched_documents_with_repeats_and_nulls(spark):
+    """Made-up keys: a repeated listing is reported as often, a repeated document once, and nulls match nothing."""
+    from showlake.operators.monitoring import unmatched_episode_documents
+
+    keys = "series_id long, {} long, episode_number long, run_date string"
+    listed = spark.createDataFrame([(1, 1, 1, "a"), (1, 1, 2, "a"), (1, 1, 2, "a"), (1, 1, None, "a")], keys.format("season"))
+    details = spark.createDataFrame([(1, 1, 1, "a"), (1, 1, 3, "a"), (1, 1, 3, "a"), (1, 1, None, "a")], keys.format("season_number"))
+    found = unmatched_episode_documents(listed, details)
+    assert sorted((r.episode_number or 0, r.reason) for r in found.collect()) == [
+        (0, "missing"), (0, "unlisted"), (2, "missing"), (2, "missing"), (3, "unlisted")]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
