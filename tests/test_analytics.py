@@ -122,3 +122,14 @@ def test_approx_distinct_guests_within_bound(spark, small):
     assert est.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(est[k] - n) <= 0.05 * n
+
+
+def test_a_series_guests_are_estimated_in_one_task(spark):
+    from showlake.operators.analytics import approx_distinct_guests_by_series
+
+    cast = spark.range(100).selectExpr("id % 3 as series_id", "string(id % 30) as actor")
+    guests = approx_distinct_guests_by_series(cast)
+    assert {r.series_id: r.guests for r in guests.collect()} == {0: 10, 1: 10, 2: 10}
+    plan = guests._jdf.queryExecution().sparkPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning(series_id")
+    assert "Aggregate" in above and "Aggregate" not in below
