@@ -117,3 +117,10 @@ def test_unmatched_documents_with_repeats_and_nulls(spark):
     assert sorted((r.episode_number or 0, r.reason) for r in found.collect()) == [
         (0, "missing"), (0, "unlisted"), (2, "missing"), (2, "missing"), (3, "unlisted")]
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_view_over_all_snapshots_extracts_once(spark, small):
+    """The star's tables read the stored extraction, not the landed documents again."""
+    from showlake import jobs
+
+    assert not [f for f in jobs.full_view_all_snapshots(spark, small).inputFiles() if "_docs" in f]
