@@ -74,3 +74,24 @@ def test_details_are_dealt_out_before_they_are_sorted(spark, small):
     scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "episode_docs" in line)
     shuffle = max(i for i, line in enumerate(plan[:scan]) if "Exchange" in line)
     assert not any("Sort" in line for line in plan[shuffle:scan])
+
+
+def test_dated_extraction_moves_each_document_once(spark, odd):
+    from pyspark.sql import functions as F
+
+    from showlake.plans.history import Documents
+
+    docs = Documents.load(spark, odd)
+    by_date = docs.extraction_by_date()
+    assert _plan(by_date).count("Exchange hashpartitioning") == 1
+    tasks = by_date.select("run_date", F.spark_partition_id().alias("task")).distinct().groupBy("run_date").count()
+    assert tasks.where("count > 1").isEmpty()
+    text = lambda df: sorted(df.select(F.to_json(F.struct(*docs.extraction().columns))).toPandas().iloc[:, 0])
+    assert text(by_date) == text(docs.extraction())
+
+
+def test_most_credited_people_read_episode_numbers_only(spark, small, monkeypatch):
+    from showlake.plans.history import Documents
+
+    monkeypatch.setattr(Documents, "episodes", lambda self: pytest.fail("whole season documents were moved"))
+    assert jobs.most_credited(spark, small)
