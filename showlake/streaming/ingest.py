@@ -112,7 +112,7 @@ def rebuild_dates(spark: SparkSession, work: str, lake: str, run_dates: list[dt.
     """Replace the trusted partitions of ``run_dates`` from everything landed for them."""
     if not run_dates:
         return
-    extracted = bronze_documents(spark, work, run_dates).extraction().persist(StorageLevel.MEMORY_AND_DISK)
+    extracted = bronze_documents(spark, work, run_dates).extraction_by_date().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {
             r["run_date"]: (r["episodes"], r["actors"])
@@ -121,8 +121,8 @@ def rebuild_dates(spark: SparkSession, work: str, lake: str, run_dates: list[dt.
                 F.sum(F.when(F.col("guest_stars").isNotNull(), F.size("guest_stars")).otherwise(0)).alias("actors"),
             ).collect()
         }
-        write_trusted(as_snapshots(raw_episode_rows(extracted)), zones.trusted_path(lake, "episodes"), cluster_by=zones.CLUSTER_KEY)
-        write_trusted(as_snapshots(raw_actor_rows(extracted)), zones.trusted_path(lake, "actors"), cluster_by=zones.CLUSTER_KEY)
+        write_trusted(as_snapshots(raw_episode_rows(extracted)), zones.trusted_path(lake, "episodes"))
+        write_trusted(as_snapshots(raw_actor_rows(extracted)), zones.trusted_path(lake, "actors"))
     finally:
         extracted.unpersist()
     for d in run_dates:

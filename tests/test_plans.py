@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from showlake import jobs
+from showlake.plans.history import Documents
+from tests.fixtures import RUN, documents, write_landing
 
 
 def _plan(df) -> str:
@@ -76,22 +81,19 @@ def test_details_are_dealt_out_before_they_are_sorted(spark, small):
     assert not any("Sort" in line for line in plan[shuffle:scan])
 
 
-def test_dated_extraction_moves_each_document_once(spark, odd):
-    from pyspark.sql import functions as F
-
-    from showlake.plans.history import Documents
-
-    docs = Documents.load(spark, odd)
+def test_dated_extraction_moves_each_document_once(spark, tmp_path):
+    """Made-up fetches of two days, one landed twice and one without an episode's details."""
+    first = documents()
+    second = documents(run_date=RUN + dt.timedelta(days=1), series_id=2, skip_details={(1, 2)})
+    docs = Documents.load(spark, write_landing(spark, str(tmp_path), first, first, second))
     by_date = docs.extraction_by_date()
     assert _plan(by_date).count("Exchange hashpartitioning") == 1
     tasks = by_date.select("run_date", F.spark_partition_id().alias("task")).distinct().groupBy("run_date").count()
-    assert tasks.where("count > 1").isEmpty()
-    text = lambda df: sorted(df.select(F.to_json(F.struct(*docs.extraction().columns))).toPandas().iloc[:, 0])
-    assert text(by_date) == text(docs.extraction())
+    assert tasks.count() == 2 and tasks.where("count > 1").isEmpty()
+    rows = lambda df: sorted(map(str, df.select(*docs.extraction().columns).collect()))
+    assert len(rows(by_date)) == 10 and rows(by_date) == rows(docs.extraction())
 
 
 def test_most_credited_people_read_episode_numbers_only(spark, small, monkeypatch):
-    from showlake.plans.history import Documents
-
     monkeypatch.setattr(Documents, "episodes", lambda self: pytest.fail("whole season documents were moved"))
     assert jobs.most_credited(spark, small)

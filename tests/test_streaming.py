@@ -6,6 +6,9 @@ import datetime as dt
 import os
 import time
 
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
+
 from showlake.plans import zones
 from showlake.schemas import EPISODE_DOC, SEASON_DOC, SERIES_DOC
 from showlake.sources.trusted import read_trusted
@@ -69,6 +72,17 @@ def test_ingest_matches_backfill_across_restart(spark, tmp_path):
     assert late.directors == "Lia"
 
 
+def test_rebuilt_dates_are_moved_once_for_both_tables(spark, tmp_path, monkeypatch):
+    root, work = str(tmp_path / "stream"), str(tmp_path / "work")
+    _stream_root(spark, root)
+    monkeypatch.setattr(DataFrame, "repartitionByRange", lambda *_: pytest.fail("extracted rows were moved again"))
+    streamed = ingest.run_to_completion(spark, root, work)
+    assert streamed.count() == 10
+    for day in (RUN, NEXT):
+        folder = f"{work}/lake/trusted/episodes/processing_date={day}"
+        assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 1
+
+
 def test_episode_state_takes_any_season_count_and_restarts(spark, tmp_path):
     """Made-up counts of zero and of three billion; the first query is stopped after a batch."""
     root, work = str(tmp_path / "stream"), str(tmp_path / "work")
