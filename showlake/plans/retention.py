@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showlake.operators.snapshots import as_date, keep_latest, latest_dates
+from showlake.operators.snapshots import as_date, keep_latest, stored_latest_dates
 from showlake.plans.zones import CLUSTER_KEY, RAW_TABLES, trusted_history, trusted_path
 from showlake.schemas import PARTITION_COLUMN, RAW_SCHEMAS
 from showlake.sources.files import names_in
@@ -35,14 +35,14 @@ def _dates(rows: DataFrame) -> list[dt.date]:
 def save_kept_rows(spark: SparkSession, lake: str, cutoff: dt.date | str) -> list[dt.date]:
     """Save what stays of the dates that lose rows; returns these dates. The zone isn't changed yet."""
     episodes, actors = trusted_history(spark, lake)
-    latest = latest_dates(episodes)
-    old = episodes.where(F.col(PARTITION_COLUMN) < F.lit(as_date(cutoff))).select("series_id", PARTITION_COLUMN).distinct()
-    dates = _dates(old.join(latest, ["series_id", PARTITION_COLUMN], "left_anti"))
-    if dates:
-        kept = {name: keep_latest(rows.where(F.col(PARTITION_COLUMN).isin(dates)), latest)
-                for name, rows in zip(RAW_TABLES, (episodes, actors))}
-        write_dimensions(kept, saved_root(lake))
-        write_dimensions({"dates": spark.createDataFrame([(d,) for d in dates], DATES).coalesce(1)}, saved_root(lake))
+    with stored_latest_dates(episodes) as latest:
+        old = episodes.where(F.col(PARTITION_COLUMN) < F.lit(as_date(cutoff))).select("series_id", PARTITION_COLUMN).distinct()
+        dates = _dates(old.join(latest, ["series_id", PARTITION_COLUMN], "left_anti"))
+        if dates:
+            kept = {name: keep_latest(rows.where(F.col(PARTITION_COLUMN).isin(dates)), latest)
+                    for name, rows in zip(RAW_TABLES, (episodes, actors))}
+            write_dimensions(kept, saved_root(lake))
+            write_dimensions({"dates": spark.createDataFrame([(d,) for d in dates], DATES).coalesce(1)}, saved_root(lake))
     return dates
 
 

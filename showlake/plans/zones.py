@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from showlake.operators.flatten import raw_actor_rows, raw_episode_rows
 from showlake.operators.people import without_people
-from showlake.operators.snapshots import as_date, latest_dates, latest_snapshot
+from showlake.operators.snapshots import as_date, latest_snapshot, stored_latest_dates
 from showlake.operators.star import build_dimensions, dim_series, fact_episodes, rejected_values, typed_columns, FACT_COLUMNS
 from showlake.operators.versions import episode_changes, episode_versions
 from showlake.plans.history import Documents, as_snapshots
@@ -187,21 +187,21 @@ def run_refined(
     ``quarantine`` with every stored value that did not fit the star's types.
     ``series``, the landed series documents, adds ``dim_series`` (see :func:`dim_series`).
     """
-    episodes, actors = trusted_history(spark, lake)
-    extra = {} if series is None else {"dim_series": dim_series(
-        series, latest_dates(episodes).withColumnRenamed(PARTITION_COLUMN, "run_date"))}
-    if snapshots == "latest":
-        episodes, actors = latest_snapshot(episodes, actors)
-    elif snapshots != "all":
+    if snapshots not in ("latest", "all"):
         raise ValueError("snapshots must be 'latest' or 'all'")
-    episodes = episodes.persist(StorageLevel.MEMORY_AND_DISK)
-    actors = actors.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        extra["quarantine"] = rejected_values(episodes)
-        return write_star(build_star(episodes, actors, refine_date) | extra, refined_root(lake))
-    finally:
-        episodes.unpersist()
-        actors.unpersist()
+    episodes, actors = trusted_history(spark, lake)
+    with stored_latest_dates(episodes) as latest:
+        extra = {} if series is None else {"dim_series": dim_series(series, latest.withColumnRenamed(PARTITION_COLUMN, "run_date"))}
+        if snapshots == "latest":
+            episodes, actors = latest_snapshot(episodes, actors, latest=latest)
+        episodes = episodes.persist(StorageLevel.MEMORY_AND_DISK)
+        actors = actors.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            extra["quarantine"] = rejected_values(episodes)
+            return write_star(build_star(episodes, actors, refine_date) | extra, refined_root(lake))
+        finally:
+            episodes.unpersist()
+            actors.unpersist()
 
 
 def write_episode_history(spark: SparkSession, lake: str) -> str:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from showlake import jobs
+from showlake.operators.snapshots import latest_snapshot, stored_latest_dates
 from showlake.plans.history import Documents
 from tests.fixtures import RUN, documents, write_landing
 
@@ -94,6 +95,31 @@ def test_dated_extraction_moves_each_document_once(spark, tmp_path):
     assert len(rows(by_date)) == 10 and rows(by_date) == rows(docs.extraction())
 
 
+def test_dated_extraction_sorts_documents_once(spark, small):
+    plan = _plan(Documents.load(spark, small).extraction_by_date())
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_kept_snapshot_does_not_move_the_history(spark, tmp_path):
+    """Made-up history that takes more room than Spark broadcasts, of few series."""
+    rows = spark.range(20_000).selectExpr("id % 20 AS series_id", "id AS episode_number", "date_add('2024-01-01', int(id % 3)) AS processing_date")
+    rows.write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "10000")
+    try:
+        assert "SortMergeJoin" in _plan(latest_snapshot(history, history)[0])
+        with stored_latest_dates(history) as latest:
+            kept, _ = latest_snapshot(history, history, latest=latest)
+            plan = _plan(kept)
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+            newest = {r.series_id: r.processing_date for r in latest.collect()}
+            assert len(newest) == 20 and all(newest[r.series_id] == r.processing_date for r in kept.collect())
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_most_credited_people_read_episode_numbers_only(spark, small, monkeypatch):
     monkeypatch.setattr(Documents, "episodes", lambda self: pytest.fail("whole season documents were moved"))
     assert jobs.most_credited(spark, small)
